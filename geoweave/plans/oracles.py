@@ -1,0 +1,9 @@
+"""Reference SQL for DuckDB, one statement per query, over tables registered under their names."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    from geoweave.plans import reference_sql as ref
+
+    return dict(ref.BY_QUERY)
