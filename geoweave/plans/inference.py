@@ -22,13 +22,35 @@ from geoweave.plans import inputs
 NUM_FEATURES = 1 << 18
 
 
-def country_model_pipeline(num_features: int = NUM_FEATURES) -> Pipeline:
-    """Tokenise, hash word counts, index labels, naive Bayes, labels back to names."""
+def text_features(num_features: int = NUM_FEATURES) -> Pipeline:
+    """Lowercase word tokens of ``message`` hashed into a fixed-size count vector."""
     tokenizer = RegexTokenizer(inputCol="message", outputCol="_gw_words", pattern=r"[^\p{L}\p{N}_#@]+", toLowercase=True)
-    tf = HashingTF(inputCol="_gw_words", outputCol="_gw_features", numFeatures=num_features)
-    labels = StringIndexer(inputCol="user_country", outputCol="_gw_label", handleInvalid="skip")
-    nb = NaiveBayes(featuresCol="_gw_features", labelCol="_gw_label", predictionCol="_gw_prediction", probabilityCol="_gw_probability", modelType="multinomial")
-    return Pipeline(stages=[tokenizer, tf, labels, nb])
+    return Pipeline(stages=[tokenizer, HashingTF(inputCol="_gw_words", outputCol="_gw_features", numFeatures=num_features)])
+
+
+def fit_country_model(labelled: DataFrame, num_features: int = NUM_FEATURES):
+    """Fit features, label index and naive Bayes on rows with ``message`` and ``user_country``.
+
+    Returns ``(features, labels, model)``; the label index maps predictions back to names.
+    """
+    features = text_features(num_features).fit(labelled)
+    labels = StringIndexer(inputCol="user_country", outputCol="_gw_label").fit(labelled)
+    train = labels.transform(features.transform(labelled))
+    nb = NaiveBayes(
+        featuresCol="_gw_features", labelCol="_gw_label", predictionCol="_gw_prediction",
+        probabilityCol="_gw_probability", rawPredictionCol="_gw_raw", modelType="multinomial",
+    )
+    return features, labels, nb.fit(train)
+
+
+def predict_country(fitted, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_country`` and ``confidence`` to rows with a ``message`` column."""
+    features, labels, model = fitted
+    scored = model.transform(features.transform(rows))
+    named = IndexToString(inputCol="_gw_prediction", outputCol="predicted_country", labels=labels.labels).transform(scored)
+    return named.withColumn("confidence", F.array_max(vector_to_array("_gw_probability"))).drop(
+        "_gw_words", "_gw_features", "_gw_prediction", "_gw_probability", "_gw_raw"
+    )
 
 
 def labelled_and_unlabelled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -45,13 +67,6 @@ def labelled_and_unlabelled(spark: SparkSession, folder: str) -> tuple[DataFrame
 def infer_country_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """For each unresolved current message, the country its text most likely comes from."""
     labelled, unlabelled = labelled_and_unlabelled(spark, folder)
-    model = country_model_pipeline().fit(labelled.select("message", "user_country"))
-    names = model.stages[2].labels
-    scored = model.transform(unlabelled.select("message_id", "user_id", "message"))
-    to_name = IndexToString(inputCol="_gw_prediction", outputCol="predicted_country", labels=names)
-    return to_name.transform(scored).select(
-        "message_id",
-        "user_id",
-        "predicted_country",
-        F.array_max(vector_to_array("_gw_probability")).alias("confidence"),
-    )
+    fitted = fit_country_model(labelled.select("message", "user_country"))
+    scored = predict_country(fitted, unlabelled.select("message_id", "user_id", "message"))
+    return scored.select("message_id", "user_id", "predicted_country", "confidence")
