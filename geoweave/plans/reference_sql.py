@@ -207,7 +207,7 @@ FROM (SELECT mapped_data, {_keep_commas_split('mapped_data')} AS p FROM (SELECT
 FROM (SELECT DISTINCT mapped_data FROM gazetteer WHERE mapped_data IS NOT NULL)
 WHERE len(string_split(mapped_data, ',')) > 4""",
     "dictionary_key_collisions": """SELECT dictionary, lower(name) AS name, count(*) AS rows, count(DISTINCT mapped_data) AS payloads,
-       max_by(mapped_data, -ord) AS first_payload, max_by(mapped_data, ord) AS last_payload
+       (arg_min({'m': mapped_data}, ord)).m AS first_payload, (arg_max({'m': mapped_data}, ord)).m AS last_payload
 FROM gazetteer WHERE name IS NOT NULL GROUP BY dictionary, lower(name) HAVING count(DISTINCT mapped_data) >= 2""",
     "lookup_priority_tiers": _with(TIER_ORDER, FOLDED)
     + """SELECT CAST(tier AS INTEGER) AS tier, name, dictionary, mapped_data AS payload FROM (
