@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.text import location_parts, location_text, suffix_key
-from geoweave.operators.sizing import broadcast_if_small, fits, materialize
+from geoweave.operators.sizing import broadcast_if_small, fits, keep, materialize
 
 _TEXT = "_gw_text"
 
@@ -48,7 +48,7 @@ def _probe(df: DataFrame, location: Column, tiers: DataFrame, out_col: str, smal
 
 def resolve_texts(locations: DataFrame, col: str, tiers: DataFrame, out_col: str = "payload", null_as: str | None = "None") -> DataFrame:
     """Resolve a (small, distinct) table of locations; one output row per input row."""
-    tiers = materialize(tiers)
+    tiers = keep(tiers)
     return _probe(locations, F.col(col), tiers, out_col, fits(tiers), null_as)
 
 
@@ -60,7 +60,7 @@ def attach_hierarchical(
     null_as: str | None = "None",
 ) -> DataFrame:
     """Add the hierarchical payload to every row of ``df``; all rows and columns kept."""
-    tiers = materialize(tiers)
+    tiers = keep(tiers)
     small = fits(tiers)
     if small or df.isStreaming:
         # A stream is probed row by row: a stream-static join, broadcast when small.

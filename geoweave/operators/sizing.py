@@ -9,10 +9,11 @@ join, where adaptive execution may still split skewed partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.session import broadcast_rows, checkpoint_root
+from geoweave.session import broadcast_rows, scratch_path
 
 
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -27,6 +28,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a reliable checkpoint in the shared checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor never forces recomputation of
+    ``df``), computes ``df`` exactly once however often the result is
+    scanned, and gives the planner the true size of the table.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small dictionary-derived table (memory, spilling to disk) for repeated scans.
+
+    Used for tables built from the dictionaries alone: they are cheap to
+    rebuild from their lineage if an executor is lost, unlike per-location
+    results derived from the message table, which ``materialize`` writes out.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -28,7 +28,7 @@ from geoweave.operators.gazetteer import (
     alias_dictionaries,
     span_lexicon,
 )
-from geoweave.operators.sizing import broadcast_if_small, materialize
+from geoweave.operators.sizing import broadcast_if_small, keep, materialize
 
 TEXT = "_gw_text"
 
@@ -44,11 +44,14 @@ def span_candidates(texts: DataFrame, lexicon: DataFrame, both_passes: bool = Tr
 
     ``lexicon`` needs ``name`` and ``words``; its other columns are carried over.
     """
-    lexicon = materialize(lexicon)
+    lexicon = keep(lexicon)
     cap = lexicon.agg(F.max("words")).scalar()
-    tokens = texts.select(TEXT, word_tokens(F.col(TEXT)).alias("_gw_t0"), cap.alias("_gw_cap"))
+    # Token arrays are columns of their own, so span lambdas read them instead of re-deriving them.
+    tokens = texts.select(
+        TEXT, word_tokens(F.col(TEXT)).alias("_gw_t0"), recased_tokens(F.col(TEXT)).alias("_gw_t1"), cap.alias("_gw_cap")
+    )
     if both_passes:
-        spans = two_pass_spans(F.col("_gw_t0"), recased_tokens(F.col(TEXT)), F.col("_gw_cap"))
+        spans = two_pass_spans(F.col("_gw_t0"), F.col("_gw_t1"), F.col("_gw_cap"))
         exploded = tokens.select(TEXT, F.inline(spans))
     else:
         exploded = tokens.select(TEXT, F.inline(token_spans(F.col("_gw_t0"), F.col("_gw_cap")))).withColumn("pass", F.lit(0))
@@ -136,7 +139,7 @@ def resolved_texts_alias_chain(df: DataFrame, col: str, gaz: DataFrame, aliases:
         F.min_by(F.col("payload"), alias_order(1)).alias("_gw_raw_city"),
         F.min_by(F.col("payload"), alias_order(2)).alias("_gw_clean_city"),
     )
-    chain = broadcast_if_small(materialize(city_chain(gaz, aliases)))
+    chain = broadcast_if_small(keep(city_chain(gaz, aliases)))
     raw = chain.select(F.col("city").alias("_gw_raw_city"), F.struct(F.col("payload")).alias("_gw_raw_hit"))
     clean = chain.select(F.col("city").alias("_gw_clean_city"), F.struct(F.col("payload")).alias("_gw_clean_hit"))
     joined = picked.join(raw, "_gw_raw_city", "left").join(clean, "_gw_clean_city", "left")

@@ -46,10 +46,11 @@ def recased_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every contiguous run of words of each location in both passes, with its position."""
-    locs = _locations(spark, folder).withColumn("_gw_text", location_text(F.col(LOC)))
+    text = location_text(F.col(LOC))
+    locs = _locations(spark, folder).select(LOC, words_of(text).alias("_gw_t0"), recased(text).alias("_gw_t1"))
     per_pass = F.array(
-        F.struct(F.lit(0).alias("pass"), spans_of(words_of(F.col("_gw_text"))).alias("spans")),
-        F.struct(F.lit(1).alias("pass"), spans_of(recased(F.col("_gw_text"))).alias("spans")),
+        F.struct(F.lit(0).alias("pass"), spans_of(F.col("_gw_t0")).alias("spans")),
+        F.struct(F.lit(1).alias("pass"), spans_of(F.col("_gw_t1")).alias("spans")),
     )
     return (
         locs.select(LOC, F.inline(per_pass))
