@@ -84,9 +84,26 @@ def test_attach_keeps_rows_and_columns(spark):
     assert mapped.where(F.col("user_country") == "India").count() == 2
 
 
+def _shuffles_outside_broadcasts(node) -> int:
+    """Shuffle exchanges in a physical plan, not counting broadcast sides or cached tables."""
+    name = node.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffles_outside_broadcasts(node.inputPlan())
+    if name in ("BroadcastExchangeExec", "InMemoryTableScanExec"):
+        return 0
+    children = node.children()
+    own = 1 if name == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffles_outside_broadcasts(children.apply(i)) for i in range(children.size()))
+
+
 def test_message_side_is_not_shuffled(spark):
     msgs = spark.range(100).select(F.col("id"), F.lit("Goa,IN").alias("user_location"))
-    plan = attach_match(msgs, fold_keys(gazetteer(spark)), "hierarchical")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Exchange hashpartitioning" not in plan
+    attached = attach_match(msgs, fold_keys(gazetteer(spark)), "hierarchical")
+    plan = attached._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "BroadcastHashJoin" in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert _shuffles_outside_broadcasts(plan) == 0
+    # The check does see shuffles: a grouped count over the same rows has one.
+    grouped = attached.groupBy("state_abbreviation").count()._jdf.queryExecution().executedPlan()
+    assert _shuffles_outside_broadcasts(grouped) == 1
