@@ -88,7 +88,7 @@ def _shuffles_outside_broadcasts(node) -> int:
     """Shuffle exchanges in a physical plan, not counting broadcast sides or cached tables."""
     name = node.getClass().getSimpleName()
     if name == "AdaptiveSparkPlanExec":
-        return _shuffles_outside_broadcasts(node.inputPlan())
+        return _shuffles_outside_broadcasts(node.executedPlan())
     if name in ("BroadcastExchangeExec", "InMemoryTableScanExec"):
         return 0
     children = node.children()
