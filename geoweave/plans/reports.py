@@ -80,7 +80,11 @@ def top_cities_by_country(spark: SparkSession, folder: str, top: int = 10) -> Da
 
 def user_home_location(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's most frequent mapped place; ties to the most recent, then the smallest payload."""
-    cur = _current(spark, folder)
+    return home_locations(_current(spark, folder))
+
+
+def home_locations(cur: DataFrame) -> DataFrame:
+    """Per ``user_id`` of mapped rows: the most frequent payload, its count and the author's total."""
     per_place = cur.groupBy("user_id", PAYLOAD).agg(F.count(F.lit(1)).alias("_gw_n"), F.max("created_at").alias("_gw_latest"))
     # A window partition holds one author's distinct places, not their messages.
     order = Window.partitionBy("user_id").orderBy(F.col("_gw_n").desc(), F.col("_gw_latest").desc(), F.col(PAYLOAD).asc())
@@ -103,7 +107,12 @@ def users_changing_country(spark: SparkSession, folder: str) -> DataFrame:
     the blocks of each author (at most one per hour) adds the changes at block
     boundaries.
     """
-    cur = _current(spark, folder).select("user_id", "message_id", "created_at", "user_country")
+    return country_changes(_current(spark, folder))
+
+
+def country_changes(cur: DataFrame) -> DataFrame:
+    """Per author with at least one change: messages, country changes and distinct non-null countries."""
+    cur = cur.select("user_id", "message_id", "created_at", "user_country")
     block = F.floor(F.unix_micros("created_at") / 3_600_000_000).alias("_gw_block")
     inner = Window.partitionBy("user_id", "_gw_block").orderBy("created_at", "message_id")
     prev = F.lag("user_country").over(inner)
