@@ -302,3 +302,116 @@ FROM msgs m GROUP BY period""",
        count(DISTINCT coalesce(user_location, chr(0) || 'null')) > 1 AS location_changed
 FROM (SELECT DISTINCT * FROM msgs) GROUP BY message_id HAVING count(*) >= 2""",
 }
+
+
+# --- span jobs, alias chain, agreement, backfill, resume -----------------------------------------
+
+RAW_WITH_ALIASES = "(SELECT dictionary, ord, name, mapped_data FROM gazetteer UNION ALL SELECT * FROM alias_rows)"
+KEPT_WITH_ALIASES = "(SELECT dictionary, ord, name, mapped_data FROM kept_words UNION ALL SELECT * FROM alias_rows)"
+
+
+def _alias_lex(column: str, out: str) -> str:
+    return f"""{out} AS (
+  SELECT name, city FROM (
+    SELECT {column} AS name, city, row_number() OVER (PARTITION BY {column} ORDER BY ord DESC) AS rn
+    FROM city_aliases WHERE {column} IS NOT NULL) WHERE rn = 1)"""
+
+
+def _alias_pick(lex: str, out: str) -> str:
+    return f"""{out} AS (
+  SELECT user_location, city FROM (
+    SELECT s.user_location, a.city, row_number() OVER (PARTITION BY s.user_location ORDER BY s.end_pos, s.start_pos DESC) AS rn
+    FROM spans s JOIN {lex} a ON a.name = s.span WHERE s.pass = 0) WHERE rn = 1)"""
+
+
+CITY_CHAIN = f"""city_lex AS (
+  SELECT name, mapped_data FROM (
+    SELECT name, mapped_data, row_number() OVER (PARTITION BY name ORDER BY ord DESC) AS rn
+    FROM gazetteer WHERE dictionary = 'city_mapping_overall' AND name IS NOT NULL) WHERE rn = 1),
+city_toks AS (SELECT DISTINCT city, {_tokens0('city')} AS tokens FROM city_aliases),
+city_spans AS (
+  SELECT c.city, s.s AS start_pos, e.e AS end_pos, array_to_string(list_slice(c.tokens, s.s + 1, e.e), ' ') AS span
+  FROM city_toks c, range(0, len(c.tokens)) s(s), range(s.s + 1, len(c.tokens) + 1) e(e)),
+city_hit AS (
+  SELECT city, mapped_data FROM (
+    SELECT cs.city, l.mapped_data, row_number() OVER (PARTITION BY cs.city ORDER BY cs.end_pos DESC, cs.start_pos) AS rn
+    FROM city_spans cs JOIN city_lex l ON l.name = cs.span) WHERE rn = 1)"""
+
+ALIAS_CHAIN = f"""{_alias_lex('city_alias', 'alias_raw')},
+{_alias_lex('city_alias_clean', 'alias_clean')},
+{_alias_pick('alias_raw', 'raw_pick')},
+{_alias_pick('alias_clean', 'clean_pick')},
+{CITY_CHAIN},
+chained AS (
+  SELECT r.user_location,
+         CASE WHEN r.payload IS NOT NULL THEN r.payload
+              WHEN rh.city IS NOT NULL THEN rh.mapped_data
+              WHEN ch.city IS NOT NULL THEN ch.mapped_data END AS payload
+  FROM resolved r
+  LEFT JOIN raw_pick rp ON rp.user_location IS NOT DISTINCT FROM r.user_location
+  LEFT JOIN city_hit rh ON rh.city = rp.city
+  LEFT JOIN clean_pick cp ON cp.user_location IS NOT DISTINCT FROM r.user_location
+  LEFT JOIN city_hit ch ON ch.city = cp.city)"""
+
+
+def _mapped_rows(source: str, payloads: str) -> str:
+    return f"""SELECT {MSG_COLS}, {PLACE} FROM (
+  SELECT m.*, p.payload AS state_abbreviation FROM {source} m JOIN {payloads} p ON p.user_location IS NOT DISTINCT FROM m.user_location)
+WHERE state_abbreviation IS NOT NULL"""
+
+
+MONTH = "month_msgs AS (SELECT * FROM msgs WHERE period = '2020_12')"
+MONTH_LOCS = "locs AS (SELECT DISTINCT user_location FROM month_msgs)"
+
+BY_QUERY.update(
+    {
+        "resolve_alias_chain": _with(SPAN_ORDER, LOCS, SPANS, _span_resolve("gazetteer"), ALIAS_CHAIN)
+        + "SELECT user_location, payload FROM chained",
+        "attach_match_spans": _with(SPAN_ORDER, ALIASES, LOCS, SPANS, _span_resolve(RAW_WITH_ALIASES))
+        + f"SELECT {MSG_COLS.replace('user_location', 'm.user_location')}, r.payload AS state_abbreviation "
+        "FROM msgs m JOIN resolved r ON r.user_location IS NOT DISTINCT FROM m.user_location",
+        "geotag_month_spans": _with(SPAN_ORDER, TERMS, KEPT_WORDS, ALIASES, MONTH, MONTH_LOCS, SPANS, _span_resolve(KEPT_WITH_ALIASES))
+        + _mapped_rows("month_msgs", "resolved"),
+        "geotag_month_spans_no_alias": _with(SPAN_ORDER, MONTH, MONTH_LOCS, SPANS, _span_resolve("gazetteer"))
+        + _mapped_rows("month_msgs", "resolved"),
+        "geotag_month_alias_chain": _with(SPAN_ORDER, MONTH, MONTH_LOCS, SPANS, _span_resolve("gazetteer"), ALIAS_CHAIN)
+        + _mapped_rows("month_msgs", "chained"),
+        "resolver_agreement": _with(TIER_ORDER, FOLDED, SPAN_ORDER, ALIASES, LOCS, _hier("folded"), SPANS, _span_resolve(RAW_WITH_ALIASES))
+        + """, per_location AS (
+  SELECT h.user_location, h.payload AS h, r.payload AS s FROM hier h JOIN resolved r ON r.user_location IS NOT DISTINCT FROM h.user_location),
+categorised AS (
+  SELECT user_location,
+         CASE WHEN h IS NULL AND s IS NULL THEN 'both_null' WHEN s IS NULL THEN 'only_hierarchical' WHEN h IS NULL THEN 'only_spans'
+              WHEN h = s THEN 'same'
+              WHEN string_split(h, ',')[4] IS NOT NULL AND string_split(h, ',')[4] = string_split(s, ',')[4] THEN 'same_country'
+              ELSE 'different' END AS category
+  FROM per_location)
+SELECT category, count(DISTINCT coalesce(c.user_location, chr(0))) AS locations, count(*) AS rows
+FROM categorised c JOIN msgs m ON m.user_location IS NOT DISTINCT FROM c.user_location GROUP BY category""",
+        "export_mapped_periods": BY_QUERY["geotag_periods"],
+        "write_mapped_roundtrip": BY_QUERY["upsert_mapped_messages"],
+        "write_gazetteer_roundtrip": "SELECT dictionary, ord, name, mapped_data FROM gazetteer",
+        "resume_pending_periods": _with(
+            TIER_ORDER, TERMS, KEPT_WORDS, PREPARED,
+            """done AS (
+  SELECT period FROM (SELECT period, status, row_number() OVER (PARTITION BY period ORDER BY run_id DESC) AS rn FROM mapping_runs)
+  WHERE rn = 1 AND status = 'succeeded')""",
+            "pending_msgs AS (SELECT * FROM msgs WHERE period NOT IN (SELECT period FROM done))",
+            "locs AS (SELECT DISTINCT user_location FROM pending_msgs)",
+            _hier("prepared"),
+        )
+        + _mapped_rows("pending_msgs", "hier"),
+        "backfill_user_location": CURRENT
+        + """, homes AS (
+  SELECT user_id, state_abbreviation AS home FROM (
+    SELECT user_id, state_abbreviation,
+           row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, max(created_at) DESC, state_abbreviation) AS rn
+    FROM current GROUP BY user_id, state_abbreviation) WHERE rn = 1),
+own AS (
+  SELECT l.message_id, l.user_id, h.payload FROM latest l JOIN hier h ON h.user_location IS NOT DISTINCT FROM l.user_location)
+SELECT o.message_id, o.user_id, coalesce(o.payload, hm.home) AS payload,
+       CASE WHEN o.payload IS NOT NULL THEN 'own' ELSE 'user' END AS source
+FROM own o LEFT JOIN homes hm ON hm.user_id = o.user_id
+WHERE o.payload IS NOT NULL OR hm.home IS NOT NULL""",
+    }
+)
