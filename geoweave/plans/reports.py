@@ -54,11 +54,22 @@ def distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_users_by_country(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per country (HyperLogLog++), exact message counts."""
-    return _current(spark, folder).groupBy("user_country").agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
-    )
+def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct authors per country, exact message counts."""
+    return approx_distinct_users(_current(spark, folder), "user_country")
+
+
+def approx_distinct_users(df: DataFrame, key: str, lg_k: int = 14) -> DataFrame:
+    """Per ``key``: rows and an HLL estimate of distinct ``user_id``.
+
+    The DataSketches HLL sketch keeps an exact list of hashed ids while a
+    group is small, so small counts come out exact; large ones have a relative
+    standard error of about ``1.04 / sqrt(2 ** lg_k)`` (0.8% at 14). Sketches
+    are merged across tasks, so memory per group is bounded (``2 ** lg_k``
+    bytes) whatever the group's size.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double")
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("messages"), estimate.alias("users_estimate"))
 
 
 def daily_country_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoweave.operators.heavy_hitters import heavy_hitters
 from geoweave.operators.topk import top_k_per_group
-from geoweave.plans.reports import country_changes, home_locations
+from geoweave.plans.reports import approx_distinct_users, country_changes, home_locations
 
 UTC = dt.timezone.utc
 
@@ -84,3 +84,22 @@ def test_home_location_ties(spark):
     ]
     got = {r["user_id"]: (r["home"], r["home_messages"], r["messages"]) for r in home_locations(_current_rows(spark, rows)).collect()}
     assert got == {1: ("a", 2, 4), 2: ("a", 1, 2), 3: ("z", 1, 2)}
+
+
+def test_approx_distinct_users_exact_when_small(spark):
+    import pandas as pd
+
+    rng = random.Random(5)
+    rows = []
+    for g in range(150):
+        n = g + 1 if g < 120 else rng.randrange(2000, 30000)
+        rows += [(f"c{g}", rng.randrange(10**15) * 2 + i) for i in range(n)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["user_country", "user_id"])).repartition(5)
+    got = {r["user_country"]: r["users_estimate"] for r in approx_distinct_users(df, "user_country").collect()}
+    exact = Counter()
+    for key, users in pd.DataFrame(rows, columns=["k", "u"]).groupby("k")["u"].nunique().items():
+        exact[key] = users
+    for key, n in exact.items():
+        if n < 100:
+            assert got[key] == n
+        assert abs(got[key] - n) <= 0.05 * n
