@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.time import month_index, utc_date, utc_month
 from geoweave.operators.attach import PAYLOAD, attach_match, geotag
+from geoweave.operators.sizing import broadcast_if_small, materialize
 from geoweave.operators.topk import top_k_per_group
 from geoweave.plans import inputs
 from geoweave.plans.monthly import MAPPED_COLUMNS
@@ -165,7 +166,8 @@ def backfill_user_location(spark: SparkSession, folder: str) -> DataFrame:
     msgs = inputs.messages(spark, folder)
     prepared = inputs.prepared(spark, folder)
     latest = attach_match(inputs.latest_versions(msgs), prepared, "hierarchical").select("message_id", "user_id", PAYLOAD)
-    homes = user_home_location(spark, folder).select("user_id", "home")
+    # One row per author: broadcast after a size check, so the hot author's messages are not shuffled.
+    homes = broadcast_if_small(materialize(user_home_location(spark, folder).select("user_id", "home")))
     joined = latest.join(homes, "user_id", "left")
     return joined.select(
         "message_id",
