@@ -235,7 +235,11 @@ def validate_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     three level separators, a key whose lowercase form carries several
     payloads, and a row repeated at the same position.
     """
-    gaz = inputs.gazetteer(spark, folder)
+    return gazetteer_problems(inputs.gazetteer(spark, folder))
+
+
+def gazetteer_problems(gaz: DataFrame) -> DataFrame:
+    """One row per raw dictionary row and problem found in it, with the row's columns."""
     name, data = F.col("name"), F.col("mapped_data")
     known = list(PLACE_DICTIONARIES)
     conflicting = (

@@ -60,3 +60,30 @@ def test_fold_is_idempotent(spark):
 def test_exclude_alias_dictionaries(spark):
     gaz = spark.createDataFrame([("cityAlias2city", 1, "a", "b"), ("state_mapping", 2, "c", "d")], GAZ_SCHEMA)
     assert [r["dictionary"] for r in exclude_dictionaries(gaz).collect()] == ["state_mapping"]
+
+
+def test_gazetteer_problems(spark):
+    from geoweave.plans.dictionaries import gazetteer_problems
+
+    rows = [
+        ("state_mapping", 1, "goa", ",,Goa,India"),
+        ("state_mapping", 2, None, ",,X,Y"),
+        ("state_mapping", 3, "", None),
+        ("state_mapping", 4, "texas ", ",,Texas,US"),
+        ("state_mapping", 5, "washington, d.c.", ",,Washington, D.C.,US"),
+        ("state_mapping", 6, "Goa", ",,Goa,Portugal"),
+        ("mystery_mapping", 7, "a", "a,b,c,d"),
+        ("state_mapping", 1, "goa", ",,Goa,India"),
+    ]
+    got = sorted((r["ord"], r["problem"]) for r in gazetteer_problems(spark.createDataFrame(rows, GAZ_SCHEMA)).collect())
+    assert got == sorted(
+        [
+            (1, "key_conflict"), (1, "key_conflict"), (1, "repeated_row"), (1, "repeated_row"),
+            (2, "null_key"),
+            (3, "empty_key"), (3, "null_payload"),
+            (4, "padded_key"),
+            (5, "comma_in_key"), (5, "payload_fields"),
+            (6, "key_conflict"),
+            (7, "unknown_dictionary"),
+        ]
+    )

@@ -103,3 +103,41 @@ def test_approx_distinct_users_exact_when_small(spark):
         if n < 100:
             assert got[key] == n
         assert abs(got[key] - n) <= 0.05 * n
+
+
+def test_approx_top_locations_bounds_on_the_tables(spark, data_root):
+    from compare import duckdb_rows
+    from geoweave.plans.reports import approx_top_locations
+
+    folder = f"{data_root}/sf0.01"
+    _, exact = duckdb_rows(
+        folder,
+        "SELECT user_location, count(*) / sum(count(*)) OVER () AS share FROM msgs WHERE user_location IS NOT NULL GROUP BY 1",
+    )
+    shares = dict(exact)
+    got = {r["user_location"]: r["share_estimate"] for r in approx_top_locations(spark, folder).collect()}
+    for value, share in shares.items():
+        if share >= 0.01:
+            assert value in got
+    for value, estimate in got.items():
+        assert shares[value] >= 0.009 and abs(estimate - shares[value]) <= 0.001
+
+
+def test_country_changes_on_the_tables(spark, data_root):
+    from compare import duckdb_rows
+    from geoweave.plans.reports import users_changing_country
+    from geoweave.plans.reference_sql import CURRENT
+
+    folder = f"{data_root}/sf0.01"
+    _, expected = duckdb_rows(
+        folder,
+        CURRENT
+        + """, ordered AS (
+  SELECT user_id, user_country, lag(user_country) OVER (PARTITION BY user_id ORDER BY created_at, message_id) AS prev,
+         row_number() OVER (PARTITION BY user_id ORDER BY created_at, message_id) AS rn FROM current)
+SELECT user_id, count(*) AS messages, sum(CASE WHEN rn > 1 AND prev IS DISTINCT FROM user_country THEN 1 ELSE 0 END) AS changes,
+       count(DISTINCT user_country) AS countries
+FROM ordered GROUP BY user_id HAVING changes > 0""",
+    )
+    got = sorted(tuple(r) for r in users_changing_country(spark, folder).collect())
+    assert got == sorted(tuple(int(v) for v in r) for r in expected)
