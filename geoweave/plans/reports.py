@@ -15,7 +15,7 @@ from geoweave.functions.time import month_index, utc_date, utc_month
 from geoweave.operators.attach import PAYLOAD, attach_match, geotag
 from geoweave.operators.sizing import broadcast_if_small, materialize
 from geoweave.operators.topk import top_k_per_group
-from geoweave.plans import inputs
+from geoweave.plans import current, inputs
 from geoweave.plans.monthly import MAPPED_COLUMNS
 from geoweave.session import scratch_path
 
@@ -25,13 +25,20 @@ def current_mapped(msgs: DataFrame, prepared: DataFrame) -> DataFrame:
     return geotag(inputs.latest_versions(msgs), prepared, "hierarchical").select(*MAPPED_COLUMNS)
 
 
-def upsert_mapped_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The mapped table keyed by message: a later version replaces an earlier one."""
-    return current_mapped(inputs.messages(spark, folder), inputs.prepared(spark, folder))
+def upsert_mapped_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The mapped table keyed by message, merged into a snapshot store; a later version replaces an earlier one.
+
+    All exports are merged in one step here; ``current.merge_period`` merges
+    one period at a time into the same kind of store with the same result.
+    """
+    target = store or scratch_path(spark, "current")
+    current.merge_rows(spark, target, inputs.messages(spark, folder), inputs.prepared(spark, folder))
+    return current.mapped_view(current.current_state(spark, target)).select(*MAPPED_COLUMNS)
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_mapped_messages(spark, folder)
+    """Current mapped messages as one plan (same rows as the merged store), for the reports."""
+    return current_mapped(inputs.messages(spark, folder), inputs.prepared(spark, folder))
 
 
 def country_counts_by_period(spark: SparkSession, folder: str) -> DataFrame:
