@@ -26,14 +26,16 @@ def attach_match(
     aliases: DataFrame | None = None,
     col: str = "user_location",
     out_col: str = PAYLOAD,
+    tiers: DataFrame | None = None,
 ) -> DataFrame:
     """Add the resolver's payload as ``out_col`` (null where unresolved); every row and column kept.
 
     ``gaz`` is the dictionary table the method expects: prepared (folded)
-    dictionaries for ``hierarchical``, raw ones for the span methods.
+    dictionaries for ``hierarchical``, raw ones for the span methods. For
+    ``hierarchical`` a ready tier table may be given as ``tiers`` instead.
     """
     if method == "hierarchical":
-        return hierarchical.attach_hierarchical(df, tier_table(gaz), col, out_col)
+        return hierarchical.attach_hierarchical(df, tiers if tiers is not None else tier_table(gaz), col, out_col)
     if method == "spans_no_alias" or (method == "spans" and aliases is None):
         return spans.attach_spans(df, span_lexicon(gaz), col, out_col)
     if method == "spans":
@@ -61,6 +63,7 @@ def geotag(
     aliases: DataFrame | None = None,
     col: str = "user_location",
     keep_commas: bool = False,
+    tiers: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve, drop unresolved rows and expand the payload into four place columns."""
-    return expand_place(drop_unresolved(attach_match(df, gaz, method, aliases, col)), PAYLOAD, keep_commas)
+    return expand_place(drop_unresolved(attach_match(df, gaz, method, aliases, col, tiers=tiers)), PAYLOAD, keep_commas)

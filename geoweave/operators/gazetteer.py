@@ -168,12 +168,7 @@ def named_dictionaries(gaz: DataFrame, names: Sequence[str]) -> DataFrame:
     return gaz.where(F.col("dictionary").isin(list(names)))
 
 
-def tier_table(gaz: DataFrame, tiers: Mapping[int, Sequence[str]] = TIERS) -> DataFrame:
-    """One row per tier and key: the first dictionary of the tier holding it, and its payload.
-
-    Within one dictionary a repeated key keeps its greatest-``ord`` row, as a
-    key-to-payload map loaded in file order would.
-    """
+def _tiered(gaz: DataFrame, name: Column, tiers: Mapping[int, Sequence[str]]) -> DataFrame:
     tier_of = None
     rank_of = None
     for tier, names in tiers.items():
@@ -181,20 +176,44 @@ def tier_table(gaz: DataFrame, tiers: Mapping[int, Sequence[str]] = TIERS) -> Da
         tier_of = F.when(cond, F.lit(tier)) if tier_of is None else tier_of.when(cond, F.lit(tier))
         rank = position_in("dictionary", names)
         rank_of = F.when(cond, rank) if rank_of is None else rank_of.when(cond, rank)
-    winner = F.min_by(
-        F.struct(F.col("dictionary"), F.col("mapped_data").alias("payload")),
-        F.struct(F.col("_gw_rank"), -F.col("ord")),
-    ).alias("_gw_win")
     return (
         gaz.where(F.col("name").isNotNull())
-        .select(tier_of.alias("tier"), rank_of.alias("_gw_rank"), "dictionary", "ord", "name", "mapped_data")
+        .select(tier_of.alias("tier"), rank_of.alias("_gw_rank"), "dictionary", "ord", name.alias("name"), "mapped_data")
         .where(F.col("tier").isNotNull())
-        .groupBy("tier", "name")
-        .agg(winner)
-        .select(F.col("tier").cast("int"), "name", "_gw_win.dictionary", "_gw_win.payload")
     )
 
 
+def _pick(tiered: DataFrame, order: Column) -> DataFrame:
+    winner = F.min_by(F.struct(F.col("dictionary"), F.col("mapped_data").alias("payload")), order).alias("_gw_win")
+    return tiered.groupBy("tier", "name").agg(winner).select(
+        F.col("tier").cast("int"), "name", "_gw_win.dictionary", "_gw_win.payload"
+    )
+
+
+def tier_table(gaz: DataFrame, tiers: Mapping[int, Sequence[str]] = TIERS) -> DataFrame:
+    """One row per tier and key: the first dictionary of the tier holding it, and its payload.
+
+    Within one dictionary a repeated key keeps its greatest-``ord`` row, as a
+    key-to-payload map loaded in file order would.
+    """
+    return _pick(_tiered(gaz, F.col("name"), tiers), F.struct(F.col("_gw_rank"), -F.col("ord")))
+
+
+def folded_tier_table(gaz: DataFrame, tiers: Mapping[int, Sequence[str]] = TIERS) -> DataFrame:
+    """``tier_table(fold_keys(gaz))`` in one aggregation.
+
+    Folding keeps the least-``ord`` row of each lowercase key per dictionary
+    and the tier then keeps the best-ranked dictionary; ordering all rows of a
+    lowercase key in a tier by (rank, ``ord``) picks that same row directly.
+    """
+    return _pick(_tiered(gaz, F.lower(F.col("name")), tiers), F.struct(F.col("_gw_rank"), F.col("ord")))
+
+
+def prepared_tier_table(gaz: DataFrame, terms: DataFrame, exclude: str = "Alias") -> DataFrame:
+    """The tier table of ``prepare_gazetteer(gaz, terms, exclude)``, built with one aggregation."""
+    return folded_tier_table(exclude_dictionaries(filter_gazetteer(gaz, terms), exclude))
+
+
 def span_lexicon(gaz: DataFrame, ranks: Sequence[str] = SPAN_RANKS) -> DataFrame:
     """One row per key any span could equal: its best rank and that dictionary's payload.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.operators.gazetteer import allowlist_terms, prepare_gazetteer
+from geoweave.operators.gazetteer import allowlist_terms, prepare_gazetteer, prepared_tier_table
 from geoweave.sources.tables import read_table
 
 MESSAGE_COLUMNS = (
@@ -47,6 +47,11 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_gazetteer(gazetteer(spark, folder), terms(spark, folder))
 
 
+def prepared_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The hierarchical tier table of the prepared dictionaries, built in one aggregation."""
+    return prepared_tier_table(gazetteer(spark, folder), terms(spark, folder))
+
+
 def latest_versions(msgs: DataFrame) -> DataFrame:
     """One row per ``message_id``: the row with the greatest ``ingested_at``.
 

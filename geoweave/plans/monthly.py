@@ -61,7 +61,8 @@ def _append_and_read(spark: SparkSession, mapped: DataFrame, output: str | None)
 
 def geotag_month_hierarchical(spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD, output: str | None = None) -> DataFrame:
     """One month resolved by comma hierarchy on the prepared dictionaries, unresolved rows dropped."""
-    mapped = _mapped(geotag(month_rows(spark, folder, period), inputs.prepared(spark, folder), "hierarchical"))
+    month = month_rows(spark, folder, period)
+    mapped = _mapped(geotag(month, None, "hierarchical", tiers=inputs.prepared_tiers(spark, folder)))
     return _append_and_read(spark, mapped, output)
 
 
@@ -119,19 +120,21 @@ def run_month(
 
 def map_periods(
     msgs: DataFrame,
-    prepared: DataFrame,
+    prepared: DataFrame | None,
     output: str,
     first: str = FIRST_PERIOD,
     last: str = LAST_PERIOD,
+    tiers: DataFrame | None = None,
 ) -> None:
     """Map every month in ``[first, last]`` in one job into Parquet partitioned by ``period``.
 
     Partitions are overwritten dynamically: a rerun replaces the months it
     maps and leaves every other month as it was. A failure in any month fails
-    the job and commits nothing.
+    the job and commits nothing. ``tiers`` may replace ``prepared`` with a
+    ready tier table.
     """
     months = msgs.where(F.col("period").between(first, last))
-    mapped = _mapped(geotag(months, prepared, "hierarchical"))
+    mapped = _mapped(geotag(months, prepared, "hierarchical", tiers=tiers))
     (
         mapped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -149,7 +152,7 @@ def geotag_periods(
 ) -> DataFrame:
     """All months in the range mapped in one job, stored per period and read back."""
     out = output or scratch_path(spark, "mapped")
-    map_periods(inputs.messages(spark, folder), inputs.prepared(spark, folder), out, first, last)
+    map_periods(inputs.messages(spark, folder), None, out, first, last, tiers=inputs.prepared_tiers(spark, folder))
     return read_periods(spark, out)
 
 

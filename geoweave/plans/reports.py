@@ -20,9 +20,9 @@ from geoweave.plans.monthly import MAPPED_COLUMNS
 from geoweave.session import scratch_path
 
 
-def current_mapped(msgs: DataFrame, prepared: DataFrame) -> DataFrame:
+def current_mapped(msgs: DataFrame, prepared: DataFrame | None, tiers: DataFrame | None = None) -> DataFrame:
     """Latest version of each message, kept only when it resolves, with the five place columns."""
-    return geotag(inputs.latest_versions(msgs), prepared, "hierarchical").select(*MAPPED_COLUMNS)
+    return geotag(inputs.latest_versions(msgs), prepared, "hierarchical", tiers=tiers).select(*MAPPED_COLUMNS)
 
 
 def upsert_mapped_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def upsert_mapped_messages(spark: SparkSession, folder: str, store: str | None =
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
     """Current mapped messages as one plan (same rows as the merged store), for the reports."""
-    return current_mapped(inputs.messages(spark, folder), inputs.prepared(spark, folder))
+    return current_mapped(inputs.messages(spark, folder), None, inputs.prepared_tiers(spark, folder))
 
 
 def country_counts_by_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +160,7 @@ def country_changes(cur: DataFrame) -> DataFrame:
 
 def resolution_rate_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Per export month: rows, rows the launched job resolves, and the rate."""
-    attached = attach_match(inputs.messages(spark, folder), inputs.prepared(spark, folder), "hierarchical")
+    attached = attach_match(inputs.messages(spark, folder), None, "hierarchical", tiers=inputs.prepared_tiers(spark, folder))
     return (
         attached.groupBy("period")
         .agg(F.count(F.lit(1)).alias("rows"), F.count(PAYLOAD).alias("resolved"))

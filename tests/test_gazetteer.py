@@ -87,3 +87,10 @@ def test_gazetteer_problems(spark):
             (7, "unknown_dictionary"),
         ]
     )
+
+
+def test_folded_tier_table_equals_tiers_of_folded_keys(spark, data_root):
+    from geoweave.operators.gazetteer import folded_tier_table, tier_table
+
+    for gaz in (gazetteer(spark), spark.read.parquet(f"{data_root}/odd/gazetteer.parquet")):
+        assert sorted(tuple(r) for r in folded_tier_table(gaz).collect()) == sorted(tuple(r) for r in tier_table(fold_keys(gaz)).collect())
