@@ -48,9 +48,14 @@ def current_state(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(f"{store}/{SNAPSHOT}{versions[-1]:06d}")
 
 
-def merge_rows(spark: SparkSession, store: str, rows: DataFrame, prepared: DataFrame) -> int:
-    """Merge message rows into the store; returns the number of the snapshot written."""
-    incoming = attach_match(rows.select(*inputs.MESSAGE_COLUMNS), prepared, "hierarchical")
+def merge_rows(
+    spark: SparkSession, store: str, rows: DataFrame, prepared: DataFrame | None, tiers: DataFrame | None = None
+) -> int:
+    """Merge message rows into the store; returns the number of the snapshot written.
+
+    Rows are resolved on ``prepared`` (or on a ready tier table ``tiers``).
+    """
+    incoming = attach_match(rows.select(*inputs.MESSAGE_COLUMNS), prepared, "hierarchical", tiers=tiers)
     state = current_state(spark, store)
     combined = incoming if state is None else state.select(*incoming.columns).unionByName(incoming)
     latest = inputs.latest_versions(combined).select(*incoming.columns)

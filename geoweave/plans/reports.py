@@ -32,7 +32,7 @@ def upsert_mapped_messages(spark: SparkSession, folder: str, store: str | None =
     one period at a time into the same kind of store with the same result.
     """
     target = store or scratch_path(spark, "current")
-    current.merge_rows(spark, target, inputs.messages(spark, folder), inputs.prepared(spark, folder))
+    current.merge_rows(spark, target, inputs.messages(spark, folder), None, inputs.prepared_tiers(spark, folder))
     return current.mapped_view(current.current_state(spark, target)).select(*MAPPED_COLUMNS)
 
 
