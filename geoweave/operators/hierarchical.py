@@ -15,6 +15,8 @@ probes run once per distinct location instead and the result is joined back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,32 @@ from geoweave.operators.sizing import broadcast_if_small, fits, keep, materializ
 _TEXT = "_gw_text"
 
 
+def lookup_exact(df: DataFrame, key: str, gaz: DataFrame, dictionary: str, out_col: str = "payload") -> DataFrame:
+    """Add the payload of ``key`` in one dictionary, compared exactly (case and white space kept).
+
+    A key repeated in the dictionary uses its greatest-``ord`` row; no match gives null.
+    """
+    return lookup_priority(df, key, gaz, [dictionary], out_col)
+
+
+def lookup_priority(df: DataFrame, key: str, gaz: DataFrame, order: Sequence[str], out_col: str = "payload") -> DataFrame:
+    """Add the payload of ``key`` from the first dictionary in ``order`` that holds it.
+
+    The dictionaries are reduced to one row per key first (first dictionary in
+    ``order``, then greatest ``ord``), so the join never multiplies rows; the
+    reduced side is broadcast after a size check.
+    """
+    rank = F.array_position(F.array(*[F.lit(n) for n in order]), F.col("dictionary"))
+    reduced = (
+        gaz.where(F.col("dictionary").isin(list(order)) & F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.min_by(F.col("mapped_data"), F.struct(rank, -F.col("ord"))).alias(out_col))
+        .withColumnRenamed("name", "_gw_lookup")
+    )
+    side = broadcast_if_small(keep(reduced))
+    return df.join(side, df[key] == side["_gw_lookup"], "left").drop("_gw_lookup")
+
+
 def probe_keys(parts: Column) -> dict[str, Column]:
     """The three probe keys of a location's parts (null where the part count rules a key out)."""
     return {f"_gw_key{k}": suffix_key(parts, k) for k in (1, 2, 3)}

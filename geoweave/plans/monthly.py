@@ -26,6 +26,7 @@ from geoweave.sources.csv_io import (
     MAPPED_SCHEMA,
     MESSAGE_SCHEMA,
     export_periods,
+    read_alias_file,
     read_gazetteer,
     read_mapped,
     read_messages,
@@ -104,14 +105,7 @@ def run_month(
     """
     msgs = read_messages(spark, messages_path, schema)
     gaz = read_gazetteer(spark, dictionaries).where(F.col("dictionary").isin(list(PLACE_DICTIONARIES)))
-    aliases = None
-    if aliases_path is not None:
-        aliases = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .schema("ord long, city_alias string, city_alias_clean string, city string, country_code string")
-            .csv(aliases_path)
-        )
+    aliases = read_alias_file(spark, aliases_path) if aliases_path is not None else None
     write_mapped(geotag(msgs, gaz, method, aliases), output, null_value="")
 
 

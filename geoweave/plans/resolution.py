@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.place import payload_pieces
 from geoweave.operators import hierarchical, spans
 from geoweave.operators.attach import PAYLOAD, attach_match
-from geoweave.operators.gazetteer import fold_keys, span_lexicon, tier_table, unique_keys
-from geoweave.operators.sizing import broadcast_if_small
+from geoweave.operators.gazetteer import fold_keys, span_lexicon, tier_table
 from geoweave.plans import inputs
 from geoweave.session import scratch_path
 from geoweave.sources.csv_io import write_quarantine
@@ -44,10 +43,8 @@ def resolve_hierarchical(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_exact_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct non-null location looked up unchanged in the country dictionary alone."""
-    countries = unique_keys(inputs.gazetteer(spark, folder).where(F.col("dictionary") == "country_mapping"))
-    side = broadcast_if_small(countries.where(F.col("name").isNotNull()).select(F.col("name").alias(LOC), F.col("mapped_data").alias("payload")))
     locs = _distinct_locations(inputs.messages(spark, folder)).where(F.col(LOC).isNotNull())
-    return locs.join(side, LOC, "left")
+    return hierarchical.lookup_exact(locs, LOC, inputs.gazetteer(spark, folder), "country_mapping")
 
 
 def resolve_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,6 +155,33 @@ def read_gazetteer(
     return gaz
 
 
+ALIAS_COLUMNS = ("ord", "city_alias", "city_alias_clean", "city", "country_code")
+
+
+def read_alias_file(spark: SparkSession, path: str) -> DataFrame:
+    """An alias CSV with a header as the alias table ``(ord, city_alias, city_alias_clean, city, country_code)``.
+
+    Every column is read as text (no inference). The clean-alias column may be
+    headed ``city alias clean``; a missing index column becomes the row's
+    position in the file and a missing country code is null.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    names = {c.strip().lower().replace(" ", "_"): c for c in raw.columns}
+    index = names.get("ord") or names.get("unnamed:_0") or names.get("") or names.get("_c0")
+    ord_col = F.col(f"`{index}`").cast("long") if index else F.monotonically_increasing_id()
+
+    def text(name: str):
+        return F.col(f"`{names[name]}`") if name in names else F.lit(None).cast("string")
+
+    return raw.select(
+        ord_col.alias("ord"),
+        text("city_alias").alias("city_alias"),
+        text("city_alias_clean").alias("city_alias_clean"),
+        text("city").alias("city"),
+        text("country_code").alias("country_code"),
+    )
+
+
 def read_allowlist_file(spark: SparkSession, path: str) -> DataFrame:
     """An allow-list text file, one country per line, as ``line`` rows."""
     return spark.read.text(path).select(F.col("value").alias("line"))

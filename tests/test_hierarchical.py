@@ -107,3 +107,18 @@ def test_message_side_is_not_shuffled(spark):
     # The check does see shuffles: a grouped count over the same rows has one.
     grouped = attached.groupBy("state_abbreviation").count()._jdf.queryExecution().executedPlan()
     assert _shuffles_outside_broadcasts(grouped) == 1
+
+
+def test_lookup_exact_and_priority(spark):
+    from geoweave.operators.hierarchical import lookup_exact, lookup_priority
+
+    gaz = spark.createDataFrame(
+        [("a", 1, "X", "a1"), ("a", 2, "X", "a2"), ("b", 3, "X", "b3"), ("b", 4, "Y", "b4"), ("a", 5, "y", None)],
+        "dictionary string, ord long, name string, mapped_data string",
+    )
+    keys = spark.createDataFrame([("X",), ("Y",), ("y",), ("Z",), (None,)], "k string")
+    exact = {r["k"]: r["payload"] for r in lookup_exact(keys, "k", gaz, "a").collect()}
+    assert exact == {"X": "a2", "Y": None, "y": None, "Z": None, None: None}
+    first = {r["k"]: r["payload"] for r in lookup_priority(keys, "k", gaz, ["b", "a"]).collect()}
+    assert first == {"X": "b3", "Y": "b4", "y": None, "Z": None, None: None}
+    assert lookup_priority(keys, "k", gaz, ["b", "a"]).count() == 5

@@ -129,3 +129,11 @@ def test_sql_replace_period_and_parallel_read(spark):
     assert _rows(back.select(*df.columns)) == _rows(df)
     month = jdbc.read_sql_table(spark, url, "mapped", "message_id", 2, jdbc.equals_condition(spark, url, "period", "2021_02"), props)
     assert sorted(r["message_id"] for r in month.collect()) == [3, 4]
+
+
+def test_read_alias_file_with_spaced_header(spark, scratch):
+    path = os.path.join(scratch, "cityAlias2city.csv")
+    with open(path, "w") as fh:
+        fh.write(",city_alias,city alias clean,city\n0,Bombay,bombay,Mumbai\n1,Madras,madras,Chennai\n")
+    rows = [tuple(r) for r in csv_io.read_alias_file(spark, path).orderBy("ord").collect()]
+    assert rows == [(0, "Bombay", "bombay", "Mumbai", None), (1, "Madras", "madras", "Chennai", None)]
