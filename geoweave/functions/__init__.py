@@ -1,0 +1 @@
+"""Column builders for location text, place payloads and UTC calendar values."""

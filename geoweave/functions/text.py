@@ -151,7 +151,3 @@ def two_pass_spans(tokens0: Column, tokens1: Column, max_len: Column | int | Non
     starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda s: s < n)
     return F.flatten(F.transform(starts, per_start))
 
-
-def word_count(col: Column | str) -> Column:
-    """Number of word tokens (0 for text without words)."""
-    return F.size(word_tokens(col))

@@ -1,0 +1 @@
+"""Jobs and reports, each a function of a Spark session and a folder of tables."""

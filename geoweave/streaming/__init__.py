@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous mapping, first-arrival deduplication, running counts."""

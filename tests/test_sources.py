@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from geoweave.sources import csv_io, jdbc
 from geoweave.sources.exports import export_records, invalid_rows, parse_records, valid_rows
