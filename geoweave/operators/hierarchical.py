@@ -57,21 +57,27 @@ def probe_keys(parts: Column) -> dict[str, Column]:
     return {f"_gw_key{k}": suffix_key(parts, k) for k in (1, 2, 3)}
 
 
-def _probe(df: DataFrame, location: Column, tiers: DataFrame, out_col: str, small: bool, null_as: str | None) -> DataFrame:
-    """Add ``out_col`` to every row of ``df`` by probing its location's keys."""
+def _probe(
+    df: DataFrame, location: Column, tiers: DataFrame, out_col: str, small: bool, null_as: str | None, detail: bool = False
+) -> DataFrame:
+    """Add ``out_col`` to every row of ``df`` by probing its location's keys.
+
+    With ``detail`` the column is a struct ``(payload, tier, dictionary)`` of
+    the answering entry instead of the payload alone.
+    """
     # Parts first, in their own projection, so the regex work runs once per row.
     keyed = df.withColumn("_gw_parts", location_parts(location, null_as)).withColumns(probe_keys(F.col("_gw_parts")))
     hits = []
     for k in (3, 2, 1):
-        side = tiers.where(F.col("tier") == k).select(
-            F.col("name").alias(f"_gw_name{k}"), F.struct(F.col("payload")).alias(f"_gw_hit{k}")
-        )
+        hit = F.struct(F.col("payload"), F.col("tier"), F.col("dictionary")) if detail else F.struct(F.col("payload"))
+        side = tiers.where(F.col("tier") == k).select(F.col("name").alias(f"_gw_name{k}"), hit.alias(f"_gw_hit{k}"))
         if small:
             side = F.broadcast(side)
         keyed = keyed.join(side, keyed[f"_gw_key{k}"] == side[f"_gw_name{k}"], "left")
         hits.append(F.col(f"_gw_hit{k}"))
     helper = [c for c in keyed.columns if c.startswith(("_gw_key", "_gw_name", "_gw_hit", "_gw_parts"))]
-    return keyed.withColumn(out_col, F.coalesce(*hits)["payload"]).drop(*helper)
+    first_hit = F.coalesce(*hits)
+    return keyed.withColumn(out_col, first_hit if detail else first_hit["payload"]).drop(*helper)
 
 
 def resolve_texts(locations: DataFrame, col: str, tiers: DataFrame, out_col: str = "payload", null_as: str | None = "None") -> DataFrame:
@@ -98,3 +104,20 @@ def attach_hierarchical(
     resolved = broadcast_if_small(materialize(resolved))
     keyed = df.withColumn(_TEXT, location_text(F.col(col), null_as))
     return keyed.join(resolved, _TEXT, "left").drop(_TEXT)
+
+
+def attach_answer(
+    df: DataFrame, tiers: DataFrame, col: str = "user_location", out_col: str = "answer", null_as: str | None = "None"
+) -> DataFrame:
+    """Add ``struct(payload, tier, dictionary)`` of the entry that answers each row's location (null if none).
+
+    Probes each row against the broadcast tier table when it fits the bound,
+    else runs once per distinct location and joins the answers back.
+    """
+    tiers = keep(tiers)
+    if fits(tiers):
+        return _probe(df, F.col(col), tiers, out_col, True, null_as, detail=True)
+    texts = df.select(location_text(F.col(col), null_as).alias(_TEXT)).distinct()
+    answers = _probe(texts, F.col(_TEXT), tiers, out_col, False, null_as, detail=True).where(F.col(out_col).isNotNull())
+    keyed = df.withColumn(_TEXT, location_text(F.col(col), null_as))
+    return keyed.join(broadcast_if_small(materialize(answers)), _TEXT, "left").drop(_TEXT)

@@ -415,3 +415,13 @@ FROM own o LEFT JOIN homes hm ON hm.user_id = o.user_id
 WHERE o.payload IS NOT NULL OR hm.home IS NOT NULL""",
     }
 )
+
+
+BY_QUERY["resolution_by_dictionary"] = _with(TIER_ORDER, TERMS, KEPT_WORDS, PREPARED, LOCS, _hier("prepared")) + """, answer AS (
+  SELECT user_location, CAST(k AS INTEGER) AS tier, dictionary FROM (
+    SELECT p.user_location, p.k, d.dictionary,
+           row_number() OVER (PARTITION BY p.user_location ORDER BY p.k DESC, t.rnk, d.ord DESC) AS rn
+    FROM hier_probes p JOIN prepared d ON d.name = p.probe JOIN tier_order t ON t.dictionary = d.dictionary AND t.tier = p.k)
+  WHERE rn = 1)
+SELECT m.period, a.tier, a.dictionary, count(*) AS rows
+FROM msgs m LEFT JOIN answer a ON a.user_location IS NOT DISTINCT FROM m.user_location GROUP BY ALL"""

@@ -168,6 +168,20 @@ def resolution_rate_by_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resolution_by_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export month: message rows answered by each tier and dictionary of the launched job.
+
+    Unresolved rows form the group with null tier and dictionary; a row whose
+    answering entry has a null payload counts under that entry.
+    """
+    from geoweave.operators.hierarchical import attach_answer
+
+    answered = attach_answer(inputs.messages(spark, folder), inputs.prepared_tiers(spark, folder))
+    return answered.groupBy(
+        "period", F.col("answer.tier").alias("tier"), F.col("answer.dictionary").alias("dictionary")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def backfill_user_location(spark: SparkSession, folder: str) -> DataFrame:
     """Latest message versions with their own payload, else their author's home place."""
     msgs = inputs.messages(spark, folder)
