@@ -136,3 +136,23 @@ def test_read_alias_file_with_spaced_header(spark, scratch):
         fh.write(",city_alias,city alias clean,city\n0,Bombay,bombay,Mumbai\n1,Madras,madras,Chennai\n")
     rows = [tuple(r) for r in csv_io.read_alias_file(spark, path).orderBy("ord").collect()]
     assert rows == [(0, "Bombay", "bombay", "Mumbai", None), (1, "Madras", "madras", "Chennai", None)]
+
+
+def test_failed_month_swap_keeps_the_old_month(spark):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame(MESSAGES, csv_io.MESSAGE_SCHEMA)
+    jdbc.replace_period(df, url, "mapped", "2021_01", props, "period VARCHAR(16)")
+    broken = df.withColumn("not_in_target", F.lit("x"))
+    try:
+        jdbc.replace_period(broken, url, "mapped", "2021_01", props, "period VARCHAR(16)")
+        raise AssertionError("inserting a column the table lacks must fail")
+    except Exception as err:
+        assert "not_in_target" in str(err).lower() or "NOT_IN_TARGET" in str(err)
+    back = spark.read.format("jdbc").options(url=url, dbtable="mapped", **props).load()
+    assert sorted(r["message_id"] for r in back.collect()) == [1, 2]
+    assert not any(jdbc.table_exists(spark, url, t, props) for t in ["mapped_staging"])
