@@ -1,11 +1,12 @@
 """Frequent values and their shares in one pass, with bounded memory and shuffle.
 
-Each task counts its own rows and keeps only its ``k`` largest counters
-(``k = ceil(1 / error)``); every dropped value had at most ``n_task / (k + 1)``
-rows there, so summing the kept counters over tasks undercounts any value by
-at most ``error * N`` in total (the Misra-Gries bound). The shuffle carries
-at most ``k`` rows per task whatever the number of distinct values, and the
-estimate is centred in its error interval.
+Each task counts its rows batch by batch and, whenever its counters pass
+``4 * k`` (``k = ceil(1 / error)``), applies the Misra-Gries reduction, so
+it never holds more than a few ``k`` counters whatever the number of
+distinct values; no value is undercounted by more than ``n_task / (k + 1)``
+in that task, so summing the counters over tasks undercounts any value by at
+most ``error * N`` in total. The shuffle carries at most ``k`` rows per task,
+and the estimate is centred in its error interval.
 """
 
 from __future__ import annotations
@@ -28,15 +29,20 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, error: float = 0.00
     k = max(1, math.ceil(1.0 / error))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
+        counts = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
             values = batch[col].dropna()
             total += len(values)
-            for value, n in values.value_counts(sort=False).items():
-                counts[value] = counts.get(value, 0) + int(n)
-        top = sorted(counts.items(), key=lambda kv: kv[1], reverse=True)[:k]
-        rows = [(v, n, False) for v, n in top] + [(None, total, True)]
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 4 * k:
+                # Misra-Gries reduction: subtract the (k+1)-th largest count from every
+                # counter and drop the ones that reach zero; at most k counters remain
+                # and no value loses more than total / (k + 1) over the whole task.
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        top = counts.nlargest(k)
+        rows = [(v, int(n), False) for v, n in top.items()] + [(None, total, True)]
         yield pd.DataFrame(rows, columns=["value", "n", "is_total"])
 
     summary = df.select(col).mapInPandas(summarise, "value string, n long, is_total boolean")

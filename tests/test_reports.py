@@ -141,3 +141,20 @@ FROM ordered GROUP BY user_id HAVING changes > 0""",
     )
     got = sorted(tuple(r) for r in users_changing_country(spark, folder).collect())
     assert got == sorted(tuple(int(v) for v in r) for r in expected)
+
+
+def test_heavy_hitters_bounds_with_reductions(spark):
+    rng = random.Random(9)
+    # Made-up values: a long tail of distinct values forces the per-task counter reduction.
+    values = ["hot"] * 12000 + [f"warm{i}" for i in range(5) for _ in range(3600)] + [f"t{i}" for i in range(30000)]
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "user_location string").coalesce(1)
+    got = {r["user_location"]: r["share_estimate"] for r in heavy_hitters(df, "user_location", 0.05, 0.01).collect()}
+    total = len(values)
+    counts = Counter(values)
+    for value, n in counts.items():
+        share = n / total
+        if share >= 0.05:
+            assert value in got
+        if value in got:
+            assert share >= 0.04 and abs(got[value] - share) <= 0.01
