@@ -158,3 +158,16 @@ def test_heavy_hitters_bounds_with_reductions(spark):
             assert value in got
         if value in got:
             assert share >= 0.04 and abs(got[value] - share) <= 0.01
+
+
+def test_approx_distinct_users_on_the_tables(spark, data_root):
+    from geoweave.plans.reports import approx_distinct_users_by_country, distinct_users_by_country
+
+    folder = f"{data_root}/sf0.01"
+    exact = {r["user_country"]: (r["users"], r["messages"]) for r in distinct_users_by_country(spark, folder).collect()}
+    got = {r["user_country"]: (r["users_estimate"], r["messages"]) for r in approx_distinct_users_by_country(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for country, (users, messages) in exact.items():
+        estimate, got_messages = got[country]
+        assert got_messages == messages
+        assert estimate == users if users < 100 else abs(estimate - users) <= 0.05 * users
