@@ -7,7 +7,7 @@ once so that every report builds on the same definitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoweave.operators.gazetteer import allowlist_terms, prepare_gazetteer, prepared_tier_table
@@ -56,9 +56,9 @@ def latest_versions(msgs: DataFrame) -> DataFrame:
     """One row per ``message_id``: the row with the greatest ``ingested_at``.
 
     Rows equal in ``message_id`` and ``ingested_at`` are copies, so the
-    winner is unique. ``max_by`` over the row struct is a single aggregation
-    whose partial step runs before the shuffle.
+    winner is unique up to copies. Spark plans the rank-1 filter with a
+    partial per-key limit before the shuffle, so older versions are dropped
+    map-side and only one row per key and task is shuffled.
     """
-    cols = [c for c in msgs.columns if c != "message_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_gw_row")
-    return msgs.groupBy("message_id").agg(latest).select("message_id", *[F.col(f"_gw_row.{c}").alias(c) for c in cols])
+    newest = Window.partitionBy("message_id").orderBy(F.col("ingested_at").desc())
+    return msgs.withColumn("_gw_rank", F.row_number().over(newest)).where(F.col("_gw_rank") == 1).drop("_gw_rank")
