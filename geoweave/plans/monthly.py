@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.operators.attach import geotag
-from geoweave.operators.gazetteer import PLACE_DICTIONARIES, filter_gazetteer
+from geoweave.operators.gazetteer import PLACE_DICTIONARIES, filter_gazetteer, tier_table
+from geoweave.operators.sizing import keep
 from geoweave.plans import inputs
 from geoweave.session import scratch_path
 from geoweave.sources.tables import read_table
@@ -184,17 +185,20 @@ def pending_periods(msgs: DataFrame, runs: DataFrame) -> DataFrame:
 def resume_pending(
     spark: SparkSession,
     msgs: DataFrame,
-    prepared: DataFrame,
+    prepared: DataFrame | None,
     runs_log: str,
     output: str,
     method: str = "hierarchical",
+    tiers: DataFrame | None = None,
 ) -> list[str]:
     """Map each pending period into ``output`` and append one run record per period to ``runs_log``.
 
     Periods are committed one at a time, so a stop part-way leaves every
-    finished period recorded as done and a restart picks up the rest. Returns
-    the periods mapped.
+    finished period recorded as done and a restart picks up the rest. The
+    tier table (from ``prepared``, or ``tiers`` as given) is built once and
+    reused by every month. Returns the periods mapped.
     """
+    tiers = keep(tiers if tiers is not None else tier_table(prepared))
     runs = spark.read.schema(RUN_SCHEMA).parquet(runs_log)
     # Bounded: one row per month still to map.
     todo = sorted(r["period"] for r in pending_periods(msgs, runs).collect())
@@ -203,7 +207,7 @@ def resume_pending(
         started = dt.datetime.now(dt.timezone.utc)
         status = "failed"
         try:
-            map_periods(msgs.where(F.col("period") == period), prepared, output, period, period)
+            map_periods(msgs.where(F.col("period") == period), None, output, period, period, tiers=tiers)
             status = "succeeded"
         finally:
             record = spark.createDataFrame(
@@ -220,7 +224,7 @@ def resume_pending_periods(spark: SparkSession, folder: str, output: str | None
     runs_log, mapped = f"{root}/runs", f"{root}/mapped"
     read_table(spark, folder, "mapping_runs").select(*[f.name for f in RUN_SCHEMA.fields]).write.mode("overwrite").parquet(runs_log)
     msgs = inputs.messages(spark, folder)
-    done = resume_pending(spark, msgs, inputs.prepared(spark, folder), runs_log, mapped)
+    done = resume_pending(spark, msgs, None, runs_log, mapped, tiers=inputs.prepared_tiers(spark, folder))
     if not done:
         return spark.createDataFrame([], MAPPED_SCHEMA)
     return read_periods(spark, mapped)
