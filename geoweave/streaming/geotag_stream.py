@@ -20,7 +20,7 @@ where it stopped without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -53,9 +53,9 @@ def start_geotag(stream: DataFrame, prepared: DataFrame, output: str, checkpoint
 
 
 def _first_per_id(batch: DataFrame) -> DataFrame:
-    cols = [c for c in batch.columns if c != "message_id"]
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_gw_row")
-    return batch.groupBy("message_id").agg(first).select("message_id", *[F.col(f"_gw_row.{c}").alias(c) for c in cols])
+    """The earliest-``ingested_at`` row of each ``message_id`` in a micro-batch."""
+    earliest = Window.partitionBy("message_id").orderBy(F.col("ingested_at").asc())
+    return batch.withColumn("_gw_rank", F.row_number().over(earliest)).where(F.col("_gw_rank") == 1).drop("_gw_rank")
 
 
 def start_dedupe(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
