@@ -22,6 +22,11 @@ from geoweave.sources.tables import read_table
 MIN_WORDS = 8
 
 
+def _place(row_id: str = "id", at: str = "at") -> Column:
+    """A line's place in document and line order as one number, which hash aggregation can take the minimum of."""
+    return F.col(row_id).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col(at)
+
+
 def _half_variants(line: Column, n: Column) -> Column:
     """Hashes of the line's first and last half, also as the longer line of a pair."""
     keys = []
@@ -34,19 +39,18 @@ def _half_variants(line: Column, n: Column) -> Column:
 
 
 def _word_variants(lines: DataFrame) -> DataFrame:
-    """``id, at, key``: keys of each line (id, at, line), whole and without each one of its words."""
+    """``place, key``: keys of each line (place, line), whole and without each one of its words."""
 
     def value(*parts: Column) -> Column:
         return F.shiftright(F.xxhash64(*parts), 21)  # sums of a long line's values stay within 64 bits
 
-    words = lines.select("id", "at", F.posexplode(F.split("line", " ")).alias("i", "word")).select(
-        "id", "at", "i", value(F.col("i"), F.col("word")).alias("here"), value(F.col("i") - 1, F.col("word")).alias("moved")
+    words = lines.select("place", F.posexplode(F.split("line", " ")).alias("i", "word")).select(
+        "place", "i", value(F.col("i"), F.col("word")).alias("here"), value(F.col("i") - 1, F.col("word")).alias("moved")
     )
-    line = Window.partitionBy("id", "at")
+    line = Window.partitionBy("place")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = words.select(
-        "id",
-        "at",
+        "place",
         "i",
         F.count("*").over(line).alias("n"),
         F.sum("here").over(line).alias("whole"),
@@ -59,7 +63,7 @@ def _word_variants(lines: DataFrame) -> DataFrame:
         F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail")),
         F.when(F.col("i") == 0, F.xxhash64("n", F.lit(-1), "whole")),
     )
-    return sums.select("id", "at", F.explode(keys).alias("key")).where("key is not null")
+    return sums.select("place", F.explode(keys).alias("key")).where("key is not null")
 
 
 def within_one_word(x: Column, y: Column) -> Column:
@@ -92,43 +96,37 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
         counted.select(
             "id",
             "at",
+            _place().alias("place"),
             F.xxhash64("line").alias("line"),
             F.xxhash64(F.lit(1), "line").alias("check"),
             _half_variants(F.col("line"), F.col("n")).alias("halves"),
         )
     )
     same = ["line", "check"]
-    distinct = materialize(
-        places.groupBy(*same).agg(
-            F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")
-        )
-    )
-
-    halves = distinct.select("first", F.explode("halves").alias("key"))
-    shared = halves.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    near = materialize(halves.join(shared.select("key"), "key").select("first.id", "first.at").distinct())
-    near = materialize(lines.join(near, ["id", "at"]))
-
+    firsts = materialize(places.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+
+    # Distinct lines that share a half with another one, then those within one word of an earlier one.
+    halves = places.select("line", "place", F.explode("halves").alias("key"))
+    shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    near = halves.join(shared, "key").select(F.col("place").alias("first")).distinct().join(firsts, "first")
+    near = materialize(near.join(places.select("id", "at", F.col("place").alias("first")), "first").select("id", "at"))
+    near = materialize(lines.join(near, ["id", "at"]).select(_place().alias("place"), "line"))
     keys = materialize(_word_variants(near))
-    here = F.struct("id", "at")
-    earliest = keys.groupBy("key").agg(F.min(here).alias("low"), F.max(here).alias("high")).where("low < high")
-    partner = (
-        keys.join(earliest, "key").groupBy("id", "at").agg(F.min("low").alias("low")).where(F.col("low") < here)
-    )
-    earlier = near.select(F.struct("id", "at").alias("low"), F.col("line").alias("earlier"))
+    earliest = keys.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
+    partner = keys.join(earliest, "key").groupBy("place").agg(F.min("low").alias("low")).where("low < place")
+    earlier = near.select(F.col("place").alias("low"), F.col("line").alias("earlier"))
     edited = (
-        near.join(partner, ["id", "at"])
+        near.join(partner, "place")
         .join(earlier, "low")
         .where(within_one_word(F.split("line", " "), F.split("earlier", " ")))
-        .select(F.struct("id", "at").alias("first"), F.lit(True).alias("edited"))
+        .select(F.col("place").alias("first"), F.lit(True).alias("edited"))
     )
     gone = (
-        distinct.drop("halves")
-        .join(edited, "first", "left")
+        firsts.join(edited, "first", "left")
         .where("copies > 1 or edited")
         .select(*same, "first", F.coalesce("edited", F.lit(False)).alias("edited"))
     )
-    return places.join(gone, same).where(F.col("edited") | (F.col("first") != here)).select("id", "at")
+    return places.join(gone, same).where("edited or first <> place").select("id", "at")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = MIN_WORDS) -> DataFrame:

@@ -16,10 +16,11 @@ CHUNK_BYTES = 1 << 20
 _ONE = np.uint64(1)
 
 
-def byte_table(separators: bytes) -> np.ndarray:
+def byte_table(separators: bytes, lower: bool = True) -> np.ndarray:
     """For each byte value its lower-case (A-Z) value plus one, or 0 where it separates words."""
     table = np.arange(1, 257, dtype=np.uint16)
-    table[65:91] += 32
+    if lower:
+        table[65:91] += 32
     table[list(separators)] = 0
     return table
 
@@ -76,22 +77,27 @@ def binary(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def hashed_texts(texts: list[bytes | None], table: np.ndarray = SPACED) -> Iterator[np.ndarray]:
-    """The word hashes of each text in turn; none for null."""
+def chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
+    """The texts in runs of about ``CHUNK_BYTES``; null becomes empty."""
     chunk: list[bytes] = []
     held = 0
     for text in texts:
         chunk.append(text or b"")
         held += len(chunk[-1])
         if held >= CHUNK_BYTES:
-            yield from _split(chunk, table)
+            yield chunk
             chunk, held = [], 0
-    yield from _split(chunk, table)
+    if chunk:
+        yield chunk
+
 
+def text_bounds(chunk: list[bytes], starts: np.ndarray) -> np.ndarray:
+    """Index of the first word (by ``starts``) after each text of a chunk joined by one byte."""
+    return np.searchsorted(starts, np.cumsum([len(text) + 1 for text in chunk]))
 
-def _split(chunk: list[bytes], table: np.ndarray) -> Iterator[np.ndarray]:
-    if not chunk:
-        return
-    starts, _, hashes = hash_words(b"\n".join(chunk), table)
-    ends = np.cumsum([len(text) + 1 for text in chunk])
-    yield from np.split(hashes, np.searchsorted(starts, ends[:-1]))
+
+def hashed_texts(texts: list[bytes | None], table: np.ndarray = SPACED) -> Iterator[np.ndarray]:
+    """The word hashes of each text in turn; none for null."""
+    for chunk in chunks(texts):
+        starts, _, hashes = hash_words(b"\n".join(chunk), table)
+        yield from np.split(hashes, text_bounds(chunk, starts)[:-1])
