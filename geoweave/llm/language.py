@@ -27,26 +27,43 @@ UNKNOWN = "und"
 _PIECE = 1 << 17
 
 
+def _letter_table() -> np.ndarray:
+    """For each character of the basic plane its lower-case form, or a space where it is no letter."""
+    table = np.full(1 << 16, 32, dtype=np.uint32)
+    for code in range(1 << 16):
+        if chr(code).isalpha():
+            table[code] = ord(chr(code).lower()[0])
+    return table
+
+
+_TABLE = _letter_table()
+
+
+def _codes(text: str) -> np.ndarray:
+    """Lower-case letters of a text as numbers, other characters as spaces."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    return np.where(codes < len(_TABLE), _TABLE[np.minimum(codes, len(_TABLE) - 1)], codes)
+
+
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the text's runs of one to three letters, and their counts.
 
-    Anything but letters counts as a space, and runs of spaces as one. Long
-    texts are counted in pieces that overlap by two characters.
+    Runs of other characters count as one space. Long texts are counted in
+    pieces that overlap by two characters. A text without letters has none.
     """
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    kept = " ".join("".join(c if c.isalpha() else " " for c in set(text)).split())
-    if not kept:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    others = {ord(c): " " for c in set(text) if not c.isalpha()}
-    clean = f" {' '.join(text.translate(others).lower().split())} "
-    for start in range(0, len(clean), _PIECE):
-        codes = np.frombuffer(clean[start : start + _PIECE + 2].encode("utf-32-le", "replace"), np.uint32)
-        run = np.zeros(len(codes), dtype=np.uint32)
+    for start in range(0, len(text), _PIECE):
+        codes = np.concatenate(([np.uint32(32)], _codes(text[start : start + _PIECE + 2]), [np.uint32(32)]))
+        spaces = codes == 32
+        codes = codes[~(spaces & np.concatenate(([False], spaces[:-1])))]
+        if len(codes) < 2:
+            continue
+        run, hashed = np.zeros(len(codes), dtype=np.uint32), []
         for n in range(1, 4):
             run = run[: len(codes) - n + 1] * np.uint32(0x9E3779B1) + codes[n - 1 :] + np.uint32(n)
-            ends = min(len(run), _PIECE)
-            spread = run[:ends] * np.uint32(0x85EBCA6B)
-            counts += np.bincount((spread ^ (spread >> np.uint32(13))) >> np.uint32(17), minlength=BUCKETS)
+            hashed.append(run)
+        spread = np.concatenate(hashed) * np.uint32(0x85EBCA6B)
+        counts += np.bincount((spread ^ (spread >> np.uint32(13))) >> np.uint32(17), minlength=BUCKETS)
     found = np.flatnonzero(counts)
     return found, counts[found]
 
