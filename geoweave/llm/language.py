@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,18 +160,15 @@ def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, limit
     return fit([row.text for row in found], [row.label for row in found], idf)
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [model.value.predict(text) for text in batch.column(1).to_pylist()]
-        names, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), names, scores], names=["id", "lang_pred", "score"])
+def predicted(text: Column | str, model: LanguageModel) -> Column:
+    """``struct<lang, score>`` for a text column; null and letterless texts are ``UNKNOWN`` with score 0."""
+    sent = SparkSession.active().sparkContext.broadcast(model)
 
+    @F.pandas_udf("lang string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([sent.value.predict(text) for text in texts], columns=["lang", "score"])
 
-def predict_languages(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel) -> DataFrame:
-    """``id, lang_pred, score`` for every row, from the text alone; null and letterless texts are ``UNKNOWN``."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col))
-    return rows.mapInArrow(partial(_predict, model=sent), "id long, lang_pred string, score double")
+    return predict(text)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -183,5 +180,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, with a calibrated probability."""
     docs = read_table(spark, folder, "documents")
     model = train(docs.where(~held_out()), "doc_id", "text", "lang")
-    found = predict_languages(docs, "doc_id", "text", model).withColumnRenamed("id", "doc_id")
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", predicted("text", model).alias("found"))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
