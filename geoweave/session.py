@@ -7,6 +7,7 @@ lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,16 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; an error when none is set."""
+    """The shared checkpoint folder named by the session.
+
+    Where none is set, a local session gets a temporary folder; on a cluster that is an error,
+    because executors could not see each other's files.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="geoweave-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set: name a shared folder for checkpoints and intermediate tables"
