@@ -8,6 +8,9 @@ another one there then emit themselves without each single word; equal variants
 now mean at most one edit. The earliest line of a variant is a grouped minimum,
 so no pairs arise inside a group, however large it is. The edit distance to that
 earliest line is verified on the words before a line is removed.
+
+The tables joined with whole texts grow with the corpus, so these joins are
+merge joins at every size instead of turning into broadcasts on small inputs.
 """
 
 from __future__ import annotations
@@ -110,7 +113,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     near = halves.join(shared, "key").select(F.col("place").alias("first")).distinct().join(firsts, "first")
     near = materialize(near.join(places.select("id", "at", F.col("place").alias("first")), "first").select("id", "at"))
-    near = materialize(lines.join(near, ["id", "at"]).select(_place().alias("place"), "line"))
+    near = materialize(lines.join(near.hint("merge"), ["id", "at"]).select(_place().alias("place"), "line"))
     keys = materialize(_word_variants(near))
     earliest = keys.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
     partner = keys.join(earliest, "key").groupBy("place").agg(F.min("low").alias("low")).where("low < place")
@@ -143,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
         F.filter(F.split(F.col(text_col), "\n"), lambda line, at: ~F.array_contains(F.col("__gone"), at)), "\n"
     )
     cleaned = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(kept)
-    joined = docs.join(gone, docs[id_col].cast("long") == gone["__id"], "left")
+    joined = docs.join(gone.hint("merge"), docs[id_col].cast("long") == gone["__id"], "left")
     return joined.select(
         *[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns],
         F.coalesce(F.size("__gone"), F.lit(0)).alias("lines_removed"),
