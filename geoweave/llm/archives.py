@@ -17,6 +17,7 @@ import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha1
 
 import pyarrow as pa
@@ -125,7 +126,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         yield offset, dict(zip(names, values, strict=True)), block
 
 
-def _read_arc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_arc(batches: Iterator[pa.RecordBatch], blocks: bool) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [(n, pa.string()) for n in ("record_id", "url", "ip", "date", "mime")]
         + [("fields", pa.map_(pa.string(), pa.string())), ("block", pa.binary())]
@@ -138,8 +139,8 @@ def _read_arc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fields, payload = split_http(block)
                 name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path.rsplit('/', 1)[-1]}#{offset}")
                 values = [f"<urn:uuid:{name}>", *(record[k] for k in ("url", "ip", "date", "mime"))]
-                rows.append((*values, list(fields.items()), block, len(payload), digest(payload)))
-                held += len(block)
+                rows.append((*values, list(fields.items()), block if blocks else None, len(payload), digest(payload)))
+                held += len(block) if blocks else 1000
                 if held > 1 << 22:
                     yield _batch(rows, schema)
                     rows, held = [], 0
@@ -151,14 +152,14 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all ARC files (plain or gzip) in a folder.
+def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
+    """The records of all ARC files (plain or gzip) in a folder; ``block`` is null if ``blocks`` is off.
 
     ``fields`` holds the HTTP header fields; payload size and digest are those of
     the HTTP body, or of the whole block where there is no HTTP header.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInArrow(_read_arc, _RECORD)
+    return files.select("path", "content").mapInArrow(partial(_read_arc, blocks=blocks), _RECORD)
 
 
 def _write_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,16 +198,15 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order:
     Of records with equal payloads, the first by ``order`` (by default date, then
     record id) keeps the payload and the others become revisits of it.
     """
-    records = read_arc(spark, arc_path)
     place = F.struct(*([order] if order is not None else []), "date", "record_id")
-    thin = materialize(records.select("record_id", "payload_bytes", "payload_digest", place.alias("place")))
+    thin = materialize(read_arc(spark, arc_path, blocks=False).select("record_id", "payload_bytes", "payload_digest", place.alias("place")))
     same = ["payload_digest", "payload_bytes"]
     first = thin.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     # Stored, so that the planner knows its size and moves the payloads only if it is large.
     again = materialize(
         thin.join(first, same).where("place <> first").select("record_id", F.col("first.record_id").alias("first_id"))
     )
-    written = records.join(again, "record_id", "left").mapInArrow(_write_warc, "record binary")
+    written = read_arc(spark, arc_path).join(again, "record_id", "left").mapInArrow(_write_warc, "record binary")
     # Every WARC record ends with two line breaks, which the text writer puts after each row.
     written.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option(
         "compression", "gzip"
