@@ -87,7 +87,7 @@ def unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_gazetteer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Prepared dictionaries, written one CSV folder per dictionary and read back.
+    """Prepared dictionaries, written as one named CSV file each and read back.
 
     ``output`` defaults to a fresh folder under the session's checkpoint folder.
     """
@@ -97,10 +97,8 @@ def prepare_gazetteer(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def write_gazetteer_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The raw gazetteer written one CSV folder per dictionary and read back unchanged."""
-    out = output or scratch_path(spark, "gazetteer")
-    write_gazetteer(inputs.gazetteer(spark, folder), out)
-    return read_gazetteer(spark, out).select("dictionary", "ord", "name", "mapped_data")
+    """The prepared dictionaries written as one named CSV file each and read back unchanged."""
+    return prepare_gazetteer(spark, folder, output or scratch_path(spark, "gazetteer"))
 
 
 def gazetteer_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,39 +228,27 @@ def alias_chain_misses(spark: SparkSession, folder: str) -> DataFrame:
 def validate_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     """Every problem found in raw dictionary rows, one row per row and problem.
 
-    Problems: unknown dictionary, null or empty key, key padded with white
-    space, key containing a comma, null payload, payload without exactly
-    three level separators, a key whose lowercase form carries several
-    payloads, and a row repeated at the same position.
+    Problems: ``unknown_dictionary``, ``null_name``, ``blank_name`` (empty or
+    only white space), ``padded_name`` (white space at either end),
+    ``null_payload``, ``short_payload`` and ``long_payload`` (fewer or more than
+    three commas).
     """
     return gazetteer_problems(inputs.gazetteer(spark, folder))
 
 
 def gazetteer_problems(gaz: DataFrame) -> DataFrame:
-    """One row per raw dictionary row and problem found in it, with the row's columns."""
+    """``dictionary, ord, problem`` for every problem of every raw dictionary row."""
     name, data = F.col("name"), F.col("mapped_data")
-    known = list(PLACE_DICTIONARIES)
-    conflicting = (
-        gaz.where(name.isNotNull())
-        .groupBy("dictionary", F.lower(name).alias("_gw_key"))
-        .agg(F.count_distinct("mapped_data").alias("_gw_payloads"))
-        .where(F.col("_gw_payloads") >= 2)
-    )
-    repeated = gaz.groupBy("dictionary", "ord").agg(F.count(F.lit(1)).alias("_gw_copies")).where(F.col("_gw_copies") >= 2)
-    keyed = (
-        gaz.withColumn("_gw_key", F.lower(name))
-        .join(conflicting, ["dictionary", "_gw_key"], "left")
-        .join(repeated, ["dictionary", "ord"], "left")
-    )
+    space = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+    blank = name.rlike(f"^{space}*$")
+    commas = F.length(data) - F.length(F.replace(data, F.lit(","), F.lit("")))
     problems = F.array(
-        F.when(~F.col("dictionary").isin(known), F.lit("unknown_dictionary")),
-        F.when(name.isNull(), F.lit("null_key")),
-        F.when(name == "", F.lit("empty_key")),
-        F.when(name.rlike(r"^[\p{Z}\t-\r\x1c-\x1f\x85]|[\p{Z}\t-\r\x1c-\x1f\x85]$"), F.lit("padded_key")),
-        F.when(name.contains(","), F.lit("comma_in_key")),
+        F.when(~F.col("dictionary").isin(list(PLACE_DICTIONARIES)), F.lit("unknown_dictionary")),
+        F.when(name.isNull(), F.lit("null_name")),
+        F.when(blank, F.lit("blank_name")),
+        F.when(~blank & name.rlike(f"^{space}|{space}$"), F.lit("padded_name")),
         F.when(data.isNull(), F.lit("null_payload")),
-        F.when(data.isNotNull() & (F.size(payload_pieces(data)) != 4), F.lit("payload_fields")),
-        F.when(F.col("_gw_payloads").isNotNull(), F.lit("key_conflict")),
-        F.when(F.col("_gw_copies").isNotNull(), F.lit("repeated_row")),
+        F.when(commas < 3, F.lit("short_payload")),
+        F.when(commas > 3, F.lit("long_payload")),
     )
-    return keyed.select("dictionary", "ord", "name", "mapped_data", F.explode(F.array_compact(problems)).alias("problem"))
+    return gaz.select("dictionary", "ord", F.explode(F.array_compact(problems)).alias("problem"))

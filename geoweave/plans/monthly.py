@@ -21,13 +21,14 @@ from geoweave.operators.attach import geotag
 from geoweave.operators.gazetteer import PLACE_DICTIONARIES, filter_gazetteer, tier_table
 from geoweave.operators.sizing import keep
 from geoweave.plans import inputs
-from geoweave.session import scratch_path
+from geoweave.session import path_exists, scratch_path
 from geoweave.sources.tables import read_table
 from geoweave.sources.csv_io import (
     MAPPED_SCHEMA,
     MESSAGE_SCHEMA,
     export_periods,
     read_alias_file,
+    read_exported,
     read_gazetteer,
     read_mapped,
     read_messages,
@@ -107,7 +108,7 @@ def run_month(
     msgs = read_messages(spark, messages_path, schema)
     gaz = read_gazetteer(spark, dictionaries).where(F.col("dictionary").isin(list(PLACE_DICTIONARIES)))
     aliases = read_alias_file(spark, aliases_path) if aliases_path is not None else None
-    write_mapped(geotag(msgs, gaz, method, aliases), output, null_value="")
+    write_mapped(geotag(msgs, gaz, method, aliases), output)
 
 
 # --- a range of months in one job ----------------------------------------------------------------
@@ -123,23 +124,39 @@ def map_periods(
 ) -> None:
     """Map every month in ``[first, last]`` in one job into Parquet partitioned by ``period``.
 
-    Partitions are overwritten dynamically: a rerun replaces the months it
-    maps and leaves every other month as it was. A failure in any month fails
+    A rerun replaces every month in the range, also one that now resolves
+    nothing, and leaves the other months as they were. A failure in any month fails
     the job and commits nothing. ``tiers`` may replace ``prepared`` with a
     ready tier table.
     """
     months = msgs.where(F.col("period").between(first, last))
     mapped = _mapped(geotag(months, prepared, "hierarchical", tiers=tiers))
+    spark, before = msgs.sparkSession, None
+    if path_exists(spark, output):
+        before = _stored_files(spark, output, first, last)
     (
         mapped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(output)
     )
+    if before:
+        # Months whose old files are still there got no new rows.
+        stale = {period for path, period in _stored_files(spark, output, first, last).items() if path in before}
+        rows = T.StructType([f for f in MAPPED_SCHEMA.fields if f.name != "period"])
+        for period in sorted(stale):
+            spark.createDataFrame([], rows).write.mode("overwrite").parquet(f"{output.rstrip('/')}/period={period}")
+
+
+def _stored_files(spark: SparkSession, output: str, first: str, last: str) -> dict[str, str]:
+    """Files with rows in the months of a range, with their month."""
+    stored = spark.read.schema(MAPPED_SCHEMA).parquet(output).where(F.col("period").between(first, last))
+    return dict(stored.select("_metadata.file_path", "period").distinct().collect())
 
 
 def read_periods(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*MAPPED_COLUMNS)
+    """The stored months; none is an empty table."""
+    return spark.read.schema(MAPPED_SCHEMA).parquet(output).select(*MAPPED_COLUMNS)
 
 
 def geotag_periods(
@@ -156,9 +173,7 @@ def export_mapped_periods(spark: SparkSession, folder: str, output: str | None =
     mapped = geotag_periods(spark, folder)
     out = output or scratch_path(spark, "export")
     export_periods(mapped, out)
-    schema = T.StructType([f for f in MAPPED_SCHEMA.fields if f.name != "period"])
-    back = read_mapped(spark, out, schema)
-    return back.select(*MAPPED_COLUMNS)
+    return read_exported(spark, out)
 
 
 # --- restart after a stop ------------------------------------------------------------------------

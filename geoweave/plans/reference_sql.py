@@ -389,8 +389,8 @@ categorised AS (
 SELECT category, count(DISTINCT coalesce(c.user_location, chr(0))) AS locations, count(*) AS rows
 FROM categorised c JOIN msgs m ON m.user_location IS NOT DISTINCT FROM c.user_location GROUP BY category""",
         "export_mapped_periods": BY_QUERY["geotag_periods"],
-        "write_mapped_roundtrip": BY_QUERY["upsert_mapped_messages"],
-        "write_gazetteer_roundtrip": "SELECT dictionary, ord, name, mapped_data FROM gazetteer",
+        "write_mapped_roundtrip": BY_QUERY["geotag_month_hierarchical"],
+        "write_gazetteer_roundtrip": BY_QUERY["prepare_gazetteer"],
         "resume_pending_periods": _with(
             TIER_ORDER, TERMS, KEPT_WORDS, PREPARED,
             """done AS (

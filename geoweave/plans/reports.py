@@ -130,7 +130,7 @@ def users_changing_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_changes(cur: DataFrame) -> DataFrame:
-    """Per author with at least one change: messages, country changes and distinct non-null countries."""
+    """Per author with at least one change: country changes and distinct non-null countries."""
     cur = cur.select("user_id", "message_id", "created_at", "user_country")
     block = F.floor(F.unix_micros("created_at") / 3_600_000_000).alias("_gw_block")
     inner = Window.partitionBy("user_id", "_gw_block").orderBy("created_at", "message_id")
@@ -141,7 +141,6 @@ def country_changes(cur: DataFrame) -> DataFrame:
         .withColumn("_gw_changed", changed.cast("int"))
         .groupBy("user_id", "_gw_block")
         .agg(
-            F.count(F.lit(1)).alias("_gw_n"),
             F.sum("_gw_changed").alias("_gw_inner"),
             F.min_by("user_country", F.struct("created_at", "message_id")).alias("_gw_first"),
             F.max_by("user_country", F.struct("created_at", "message_id")).alias("_gw_last"),
@@ -151,7 +150,6 @@ def country_changes(cur: DataFrame) -> DataFrame:
     across = Window.partitionBy("user_id").orderBy("_gw_block")
     boundary = (F.row_number().over(across) > 1) & ~F.col("_gw_first").eqNullSafe(F.lag("_gw_last").over(across))
     per_user = blocks.withColumn("_gw_boundary", boundary.cast("int")).groupBy("user_id").agg(
-        F.sum("_gw_n").cast("bigint").alias("messages"),
         (F.sum("_gw_inner") + F.sum("_gw_boundary")).cast("bigint").alias("changes"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_gw_countries")))).cast("bigint").alias("countries"),
     )
@@ -256,12 +254,10 @@ def approx_top_locations(spark: SparkSession, folder: str, min_share: float = 0.
     return heavy_hitters(located, "user_location", min_share, error=0.001).select("user_location", "share_estimate")
 
 
-def write_mapped_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Mapped rows appended as headerless CSV and read back unchanged."""
-    from geoweave.sources.csv_io import read_mapped, write_mapped
-
-    mapped = current_mapped(inputs.messages(spark, folder), inputs.prepared(spark, folder))
-    out = output or scratch_path(spark, "mapped-csv")
-    write_mapped(mapped, out)
-    return read_mapped(spark, out)
+def write_mapped_roundtrip(
+    spark: SparkSession, folder: str, period: str = "2020_12", output: str | None = None
+) -> DataFrame:
+    """One month's mapped rows appended as headerless CSV and read back unchanged."""
+    from geoweave.plans.monthly import geotag_month_hierarchical
 
+    return geotag_month_hierarchical(spark, folder, period, output or scratch_path(spark, "mapped-csv"))

@@ -2,20 +2,22 @@
 
 Reads always use an explicit schema (no inference pass over the data).
 Writes double quotes inside quoted fields and never trim values, so what is
-written reads back unchanged. A null is written as ``\\N`` by default, which
-keeps nulls and empty strings apart in a round trip; pass ``null_value=""``
-for files that must look like plain exports.
+written reads back unchanged. A null is an empty field and an empty string a
+quoted one, which keeps the two apart.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NULL_TOKEN = "\\N"
+# Spark turns unquoted empty fields into this value and this value into null; it cannot occur in text.
+NULL_MARK = "\ufffe\uffff"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 MESSAGE_SCHEMA = T.StructType(
@@ -47,19 +49,20 @@ DICTIONARY_SCHEMA = T.StructType(
 )
 
 
-def _writer(df: DataFrame, header: bool, null_value: str):
+def _writer(df: DataFrame, header: bool):
     return (
         df.write.option("header", header)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", null_value)
+        .option("nullValue", "")
+        .option("lineSep", "\n")
         .option("timestampFormat", TIMESTAMP_FORMAT)
     )
 
 
-def _reader(spark: SparkSession, schema: T.StructType, header: bool, null_value: str, multiline: bool):
+def _reader(spark: SparkSession, schema: T.StructType, header: bool, multiline: bool = True):
     return (
         spark.read.schema(schema)
         .option("header", header)
@@ -68,7 +71,8 @@ def _reader(spark: SparkSession, schema: T.StructType, header: bool, null_value:
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", null_value)
+        .option("nullValue", NULL_MARK)
+        .option("lineSep", "\n")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "PERMISSIVE")
     )
@@ -80,24 +84,23 @@ def read_messages(
     schema: T.StructType = MESSAGE_SCHEMA,
     header: bool = True,
     multiline: bool = True,
-    null_value: str = "",
 ) -> DataFrame:
     """Scan message CSV files with a header; quoted fields may hold commas, quotes and line breaks."""
     paths = [path] if isinstance(path, str) else list(path)
-    return _reader(spark, schema, header, null_value, multiline).csv(paths)
+    return _reader(spark, schema, header, multiline).csv(paths)
 
 
-def write_mapped(df: DataFrame, path: str, mode: str = "append", null_value: str = NULL_TOKEN, partition_by: Sequence[str] = ()) -> None:
+def write_mapped(df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
     """Write mapped rows as headerless CSV, appending by default."""
-    writer = _writer(df, False, null_value).mode(mode)
+    writer = _writer(df, False).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def read_mapped(spark: SparkSession, path: str, schema: T.StructType = MAPPED_SCHEMA, null_value: str = NULL_TOKEN) -> DataFrame:
+def read_mapped(spark: SparkSession, path: str, schema: T.StructType = MAPPED_SCHEMA) -> DataFrame:
     """Read headerless mapped CSV written by ``write_mapped``."""
-    return _reader(spark, schema, False, null_value, True).csv(path)
+    return _reader(spark, schema, False).csv(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
@@ -105,14 +108,29 @@ def write_quarantine(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_gazetteer(gaz: DataFrame, folder: str, mode: str = "overwrite", null_value: str = NULL_TOKEN) -> None:
-    """Write each dictionary into its own folder ``dictionary=<name>`` as CSV with a header.
+def _write_named(df: DataFrame, by: str, folder: str, header: bool) -> None:
+    """Write one CSV file per value of ``by``, named ``<value>.csv``, replacing a file of that name.
 
-    Rows are clustered by dictionary first, so each dictionary lands in as few
-    files as its size needs, and sorted by ``ord`` within them.
+    The files are first written to a hidden folder beside their place and then
+    renamed, so readers never see a partial file.
     """
-    out = gaz.select("dictionary", "ord", "name", "mapped_data").repartition("dictionary").sortWithinPartitions("dictionary", "ord")
-    _writer(out, True, null_value).mode(mode).partitionBy("dictionary").csv(folder)
+    context = df.sparkSession.sparkContext
+    written = f"{folder.rstrip('/')}/.written-{uuid.uuid4().hex}"
+    _writer(df, header).partitionBy(by).csv(written)
+    fs, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    replace = context._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    replace[0] = getattr(fs, "Options$Rename").OVERWRITE
+    path = fs.Path(written)
+    files = fs.FileContext.getFileContext(path.toUri(), conf)
+    for found in path.getFileSystem(conf).globStatus(fs.Path(f"{written}/{by}=*/part-*")) or []:
+        value = unquote(found.getPath().getParent().getName().split("=", 1)[1])
+        files.rename(found.getPath(), fs.Path(f"{folder.rstrip('/')}/{value}.csv"), replace)
+
+
+def write_gazetteer(gaz: DataFrame, folder: str) -> None:
+    """Write each dictionary as one CSV file ``<name>.csv`` with a header, in ``ord`` order."""
+    rows = gaz.select("dictionary", "ord", "name", "mapped_data").repartition("dictionary")
+    _write_named(rows.sortWithinPartitions("dictionary", "ord"), "dictionary", folder, header=True)
 
 
 _DICT_FROM_PATH = r"(?:dictionary=([^/]+)/[^/]*|/([^/=]+)\.csv)$"
@@ -122,18 +140,17 @@ def read_gazetteer(
     spark: SparkSession,
     folder: str,
     names: Sequence[str] | None = None,
-    null_value: str = NULL_TOKEN,
 ) -> DataFrame:
     """Load dictionary CSV files from ``folder`` as one gazetteer table.
 
-    Two layouts are read: one folder per dictionary (``dictionary=<name>/``,
-    as ``write_gazetteer`` writes) and one ``<name>.csv`` file per dictionary.
+    Two layouts are read: one ``<name>.csv`` file per dictionary, as
+    ``write_gazetteer`` writes, and one folder ``dictionary=<name>/`` each.
     The header's first column (the row index, possibly unnamed) becomes
     ``ord``. With ``names`` given, only those dictionaries are kept and a
     missing one is an error.
     """
     raw = (
-        _reader(spark, DICTIONARY_SCHEMA, True, null_value, True)
+        _reader(spark, DICTIONARY_SCHEMA, True)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .csv(folder)
@@ -187,16 +204,19 @@ def read_allowlist_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def export_periods(df: DataFrame, folder: str, null_value: str = NULL_TOKEN) -> None:
-    """Write exactly one headerless CSV file per period under ``period=<YYYY_MM>/``.
+def export_periods(df: DataFrame, folder: str) -> None:
+    """Write exactly one headerless CSV file ``<YYYY_MM>.csv`` per period.
 
-    All rows of a period are shuffled into one task, so the file count per
-    period is one by construction; a period's file is as large as its month.
+    All rows of a period are shuffled into one task, so a period's file is as
+    large as its month. Periods without rows get no file, and files of periods
+    that ``df`` does not hold are left alone.
     """
-    (
-        _writer(df.repartition("period"), False, null_value)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .csv(folder)
-    )
+    _write_named(df.repartition("period").sortWithinPartitions("period"), "period", folder, header=False)
+
+
+def read_exported(spark: SparkSession, folder: str, schema: T.StructType = MAPPED_SCHEMA) -> DataFrame:
+    """Rows of the files written by ``export_periods``, with the period taken from the file name."""
+    stored = T.StructType([f for f in schema.fields if f.name != "period"])
+    period = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)\.csv$", 1)
+    rows = _reader(spark, stored, False).option("pathGlobFilter", "*.csv").csv(folder)
+    return rows.select("*", period.alias("period")).select(*[f.name for f in schema.fields])

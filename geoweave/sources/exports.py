@@ -3,10 +3,9 @@
 The export files are stored as lines ``(file_name, line_no, line)``. A CSV
 record may span several lines when a quoted field holds a line break, so
 records are rebuilt first: a line starts a record when the quotes on the
-lines before it (in its file) are balanced. That is a running sum over each
-file's lines in ``line_no`` order, a window partitioned by file, and the
-record's lines are then grouped under its first line number without another
-shuffle (the grouping keys contain the window's partition key).
+lines before it (in its file) are balanced. Lines are summed in blocks, so a
+large file is spread over many tasks; a window over the few block totals of each
+file then says whether a block begins inside a quoted field, and in which record.
 
 Each record is split into fields with one regular expression (quoted
 fields with doubled quotes, or unquoted fields without quotes) and is valid
@@ -21,10 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Lines of a file that one task orders.
+BLOCK_LINES = 20_000
+
 HEADER = "message_id,user_id,created_at,lang,message,user_location"
 FIELDS = ("message_id", "user_id", "created_at", "lang", "message", "user_location")
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+_FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 _INTEGER = r"^-?[0-9]{1,19}$"
 _SPACE_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _ISO_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
@@ -36,12 +38,25 @@ def export_records(lines: DataFrame, header: str = HEADER) -> DataFrame:
     Blank lines and header lines outside quotes are skipped.
     """
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = F.coalesce(F.sum("_gw_quotes").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_gw_block")
+    place = ["file_name", "_gw_block"]
+    in_block = Window.partitionBy(*place).orderBy("line_no")
+    inside = F.coalesce(F.sum("_gw_quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    counted = lines.select("*", block, quotes.alias("_gw_quotes")).withColumn("_gw_inside", inside)
+    totals = counted.groupBy(*place).agg(
+        F.sum("_gw_quotes").alias("_gw_total"),
+        F.max(F.when(F.col("_gw_inside") == 0, F.col("line_no"))).alias("_gw_last_0"),
+        F.max(F.when(F.col("_gw_inside") == 1, F.col("line_no"))).alias("_gw_last_1"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_gw_block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = totals.withColumn("_gw_open", F.coalesce(F.sum("_gw_total").over(earlier), F.lit(0)) % 2)
+    last = F.when(F.col("_gw_open") == 0, F.col("_gw_last_0")).otherwise(F.col("_gw_last_1"))
+    carried = opened.withColumn("_gw_last", last).select(*place, "_gw_open", F.max("_gw_last").over(earlier).alias("_gw_carried"))
+    started = F.max(F.when(F.col("_gw_starts"), F.col("line_no"))).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     marked = (
-        lines.withColumn("_gw_quotes", quotes)
-        .withColumn("_gw_starts", (before % 2) == 0)
-        .withColumn("_gw_first", F.max(F.when(F.col("_gw_starts"), F.col("line_no"))).over(by_file.rowsBetween(Window.unboundedPreceding, 0)))
+        counted.join(carried, place)
+        .withColumn("_gw_starts", F.col("_gw_inside") == F.col("_gw_open"))
+        .withColumn("_gw_first", F.coalesce(started, "_gw_carried"))
     )
     skipped = F.col("_gw_starts") & ((F.col("line") == "") | (F.col("line") == header))
     kept = marked.where(~skipped & F.col("_gw_first").isNotNull())

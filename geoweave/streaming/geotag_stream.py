@@ -32,8 +32,8 @@ from geoweave.session import path_exists
 
 
 def read_arrivals(spark: SparkSession, landing: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in ``landing``, oldest first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    """Stream the Parquet files that land in ``landing``, oldest first, however old they are."""
+    reader = spark.readStream.schema(schema).option("latestFirst", False).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
@@ -64,10 +64,12 @@ def start_dedupe(stream: DataFrame, output: str, checkpoint: str) -> StreamingQu
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if path_exists(spark, f"{output}/batch={batch_id}/_SUCCESS"):
+            return  # a replayed batch: readers of the output may have seen its files already
         firsts = _first_per_id(batch)
         fresh = firsts
         if path_exists(spark, output):
-            seen = spark.read.parquet(output).where(F.col("batch") < batch_id).select("message_id")
+            seen = spark.read.schema("message_id long, batch int").parquet(output).where(F.col("batch") < batch_id).select("message_id")
             fresh = firsts.join(broadcast_if_small(seen), "message_id", "left_anti")
         fresh.select(*columns).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 

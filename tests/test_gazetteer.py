@@ -73,17 +73,14 @@ def test_gazetteer_problems(spark):
         ("state_mapping", 5, "washington, d.c.", ",,Washington, D.C.,US"),
         ("state_mapping", 6, "Goa", ",,Goa,Portugal"),
         ("mystery_mapping", 7, "a", "a,b,c,d"),
+        ("state_mapping", 8, " \u00a0", "x,y"),
         ("state_mapping", 1, "goa", ",,Goa,India"),
     ]
     got = sorted((r["ord"], r["problem"]) for r in gazetteer_problems(spark.createDataFrame(rows, GAZ_SCHEMA)).collect())
     assert got == sorted(
         [
-            (1, "key_conflict"), (1, "key_conflict"), (1, "repeated_row"), (1, "repeated_row"),
-            (2, "null_key"),
-            (3, "empty_key"), (3, "null_payload"),
-            (4, "padded_key"),
-            (5, "comma_in_key"), (5, "payload_fields"),
-            (6, "key_conflict"),
+            (3, "blank_name"), (3, "null_payload"), (2, "null_name"), (4, "padded_name"), (5, "long_payload"),
+            (8, "blank_name"), (8, "short_payload"),
             (7, "unknown_dictionary"),
         ]
     )

@@ -63,13 +63,13 @@ def test_country_changes_across_blocks_and_nulls(spark):
             when = base + dt.timedelta(minutes=rng.randrange(60 * 72))
             country = rng.choice(["A", "B", None, ""])
             rows.append((user, user * 1000 + m, when, country, None))
-    got = {r["user_id"]: (r["messages"], r["changes"]) for r in country_changes(_current_rows(spark, rows)).collect()}
+    got = {r["user_id"]: r["changes"] for r in country_changes(_current_rows(spark, rows)).collect()}
     expected = {}
     for user in range(5):
         seq = sorted((r[2], r[1], r[3]) for r in rows if r[0] == user)
         changes = sum(1 for a, b in zip(seq, seq[1:]) if a[2] != b[2])
         if changes:
-            expected[user] = (len(seq), changes)
+            expected[user] = changes
     assert got == expected
 
 
@@ -135,7 +135,7 @@ def test_country_changes_on_the_tables(spark, data_root):
         + """, ordered AS (
   SELECT user_id, user_country, lag(user_country) OVER (PARTITION BY user_id ORDER BY created_at, message_id) AS prev,
          row_number() OVER (PARTITION BY user_id ORDER BY created_at, message_id) AS rn FROM current)
-SELECT user_id, count(*) AS messages, sum(CASE WHEN rn > 1 AND prev IS DISTINCT FROM user_country THEN 1 ELSE 0 END) AS changes,
+SELECT user_id, sum(CASE WHEN rn > 1 AND prev IS DISTINCT FROM user_country THEN 1 ELSE 0 END) AS changes,
        count(DISTINCT user_country) AS countries
 FROM ordered GROUP BY user_id HAVING changes > 0""",
     )

@@ -15,6 +15,7 @@ MESSAGES = [
     (2, 10, dt.datetime(2021, 1, 3, tzinfo=UTC), "2021_01", None, "web", "two\nlines, and a comma", "  padded  ", dt.datetime(2021, 2, 1, tzinfo=UTC)),
     (3, 11, dt.datetime(2021, 2, 3, tzinfo=UTC), "2021_02", "und", "", "", "", dt.datetime(2021, 3, 1, tzinfo=UTC)),
     (4, 12, dt.datetime(2021, 2, 4, tzinfo=UTC), "2021_02", "en", "x", "NA", None, dt.datetime(2021, 3, 1, tzinfo=UTC)),
+    (0, 12, dt.datetime(2021, 2, 4, tzinfo=UTC), "2021_02", "en", "a\rb", "c\r\nd", "\\N", dt.datetime(2021, 3, 1, tzinfo=UTC)),
 ]
 
 
@@ -45,12 +46,12 @@ def test_read_messages_with_header_and_quoted_line_breaks(spark, scratch):
     assert rows[1]["lang"] is None and rows[1]["user_location"] is None
 
 
-def test_gazetteer_round_trip_one_folder_per_dictionary(spark, scratch):
+def test_gazetteer_round_trip_one_named_file_per_dictionary(spark, scratch):
     rows = [("state_mapping", 0, "NA", ",,NA,X"), ("state_mapping", 1, "", None), ("country_mapping", 0, None, ",,,Y"), ("country_mapping", 1, "a, b ", '"q",,,Y')]
     gaz = spark.createDataFrame(rows, "dictionary string, ord long, name string, mapped_data string")
     out = os.path.join(scratch, "gaz")
     csv_io.write_gazetteer(gaz, out)
-    assert sorted(f for f in os.listdir(out) if f.startswith("dictionary=")) == ["dictionary=country_mapping", "dictionary=state_mapping"]
+    assert sorted(f for f in os.listdir(out) if f[0] != ".") == ["country_mapping.csv", "state_mapping.csv"]
     assert _rows(csv_io.read_gazetteer(spark, out)) == sorted(rows)
 
 
@@ -59,10 +60,10 @@ def test_read_gazetteer_flat_files_with_either_index_header(spark, scratch):
         fh.write(",name,mapped_data\n0,India,\",,,India\"\n1,NA,\",,,Namibia\"\n")
     with open(os.path.join(scratch, "state_mapping.csv"), "w") as fh:
         fh.write("Unnamed: 0,name,mapped_data\n5,goa,\",,Goa,India\"\n")
-    got = _rows(csv_io.read_gazetteer(spark, scratch, null_value=""))
+    got = _rows(csv_io.read_gazetteer(spark, scratch))
     assert got == [("country_mapping", 0, "India", ",,,India"), ("country_mapping", 1, "NA", ",,,Namibia"), ("state_mapping", 5, "goa", ",,Goa,India")]
     try:
-        csv_io.read_gazetteer(spark, scratch, names=["country_mapping", "city_mapping_overall"], null_value="")
+        csv_io.read_gazetteer(spark, scratch, names=["country_mapping", "city_mapping_overall"])
         raise AssertionError("a missing dictionary must be an error")
     except FileNotFoundError:
         pass
@@ -72,14 +73,20 @@ def test_export_periods_writes_one_file_per_period(spark, scratch):
     df = spark.createDataFrame(MESSAGES, csv_io.MESSAGE_SCHEMA).repartition(3)
     out = os.path.join(scratch, "export")
     csv_io.export_periods(df, out)
-    for period in ("2021_01", "2021_02"):
-        files = [f for f in os.listdir(os.path.join(out, f"period={period}")) if f.endswith(".csv")]
-        assert len(files) == 1
-    from pyspark.sql import types as T
+    csv_io.export_periods(df, out)
+    assert sorted(f for f in os.listdir(out) if f[0] != ".") == ["2021_01.csv", "2021_02.csv"]
+    assert _rows(csv_io.read_exported(spark, out, csv_io.MESSAGE_SCHEMA)) == _rows(df)
+
+
+def test_long_quoted_fields_and_records_across_blocks(spark, monkeypatch):
+    from geoweave.sources import exports
 
-    schema = T.StructType([f for f in csv_io.MESSAGE_SCHEMA.fields if f.name != "period"])
-    back = csv_io.read_mapped(spark, out, schema).select(*[f.name for f in csv_io.MESSAGE_SCHEMA.fields])
-    assert _rows(back) == _rows(df)
+    monkeypatch.setattr(exports, "BLOCK_LINES", 2)
+    head = "1,7,2021-01-01 10:00:00,en,"
+    texts = [head + '"a', "b", "c", "d", 'e",', "2" + head[1:] + '"' + "x" * 200_000 + '",']
+    lines = spark.createDataFrame([("msgs_2021_01.csv", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    rows = valid_rows(parse_records(export_records(lines))).orderBy("line_no").collect()
+    assert [(r["line_no"], len(r["message"])) for r in rows] == [(1, 9), (6, 200_000)]
 
 
 # Raw export lines, made up for the test: valid, multi-line, doubled quotes and broken records.
@@ -127,7 +134,7 @@ def test_sql_replace_period_and_parallel_read(spark):
     assert back.rdd.getNumPartitions() == 3
     assert _rows(back.select(*df.columns)) == _rows(df)
     month = jdbc.read_sql_table(spark, url, "mapped", "message_id", 2, jdbc.equals_condition(spark, url, "period", "2021_02"), props)
-    assert sorted(r["message_id"] for r in month.collect()) == [3, 4]
+    assert sorted(r["message_id"] for r in month.collect()) == [0, 3, 4]
 
 
 def test_read_alias_file_with_spaced_header(spark, scratch):
