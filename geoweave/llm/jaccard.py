@@ -4,7 +4,7 @@ Sets are grouped into size bands. Within a band two similar sets differ in at
 most ``d`` shingles, so when the shingle space is cut into more than ``d``
 parts, at least one part holds the same shingles in both. Each set therefore
 enters one tile per part, keyed by the part's content, and only sets that meet
-in a tile are compared. A 256-bit parity bitmap of each set bounds the overlap
+in a tile are compared. A parity bitmap of each set bounds the overlap
 from above; the pairs it lets through are settled by intersecting the sorted
 shingle arrays of the whole texts.
 
@@ -25,12 +25,18 @@ from pyspark.sql import functions as F
 
 from geoweave.llm.components import components
 from geoweave.llm.words import binary, hashed_texts, mix, shingles
-from geoweave.operators.sizing import materialize
+from geoweave.operators.sizing import discard, materialize
 from geoweave.sources.tables import read_table
 
 #: A band's largest set over its smallest.
 BAND_RATIO = 1.35
-_SIGNATURES = "id long, n_shingles long, set_a long, set_b long, m0 long, m1 long, m2 long, m3 long, tiles array<long>"
+#: Bits of a set's parity bitmap. It can tell sets apart that differ in up to about half as many shingles.
+BITMAP = 1024
+_SIGNATURES = (
+    "id long, n_shingles long, set_a long, set_b long, "
+    + "".join(f"m{i} long, " for i in range(BITMAP // 64))
+    + "tiles array<long>"
+)
 
 
 class Bands:
@@ -80,15 +86,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
         ids, rows, tiles = batch.column(0), [], []
         for words in hashed_texts(binary(batch.column(1))):
             found = np.unique(shingles(words, size))
-            bits = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+            bits = np.bincount((found & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP).astype(np.uint8) & 1
             mask = np.packbits(bits).view(np.int64)
             sums = np.array([mix(found).sum(dtype=np.uint64), mix(~found).sum(dtype=np.uint64)]).view(np.int64)
             rows.append((len(found), *sums, *mask))
             tiles.append(tiles_of(found, bands).view(np.int64) if len(found) else np.zeros(0, np.int64))
-        table = np.array(rows, dtype=np.int64).reshape(-1, 7)
+        table = np.array(rows, dtype=np.int64).reshape(-1, 3 + BITMAP // 64)
         ends = np.cumsum([0, *map(len, tiles)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *tiles]))
-        names = ["id", "n_shingles", "set_a", "set_b", "m0", "m1", "m2", "m3", "tiles"]
+        names = ["id", "n_shingles", "set_a", "set_b", *(f"m{i}" for i in range(BITMAP // 64)), "tiles"]
         yield pa.RecordBatch.from_arrays([ids, *map(pa.array, table.T), lists], names=names)
 
 
@@ -108,7 +114,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
 
 def _may_reach(percent: int) -> Column:
     """Whether sizes and bitmaps of ``x`` and ``y`` leave room for the threshold."""
-    differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(4)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"x.m{i}").bitwiseXOR(F.col(f"y.m{i}"))) for i in range(BITMAP // 64)), F.lit(0))
     both = F.col("x.n_shingles") + F.col("y.n_shingles")
     overlap = F.least((both - differ) / 2, F.least("x.n_shingles", "y.n_shingles"))
     return overlap * (100 + percent) >= both * percent
@@ -138,7 +144,8 @@ def jaccard_groups(docs: DataFrame, id_col: str, text_col: str, size: int, perce
         .select("tile", "id", F.first("id").over(by_tile).alias("lead"))
         .where("id <> lead")
     )
-    thin = sets.drop("tiles")
+    thin = materialize(sets.drop("tiles"))
+    discard(sets)
 
     first = members.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     joined = first.join(thin.alias("y"), F.col("b") == F.col("y.id")).join(thin.alias("x"), F.col("a") == F.col("x.id"))
@@ -177,7 +184,8 @@ def jaccard_groups(docs: DataFrame, id_col: str, text_col: str, size: int, perce
         more = materialize(_links(materialize(more), texts, size, percent))
         if not more.isEmpty():
             known = components(links.union(more))
-    return sets.join(known, F.col("id") == F.col("node"), "left").select(
+    discard(members, pairs)
+    return thin.join(known, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoweave.operators.sizing import materialize
+from geoweave.operators.sizing import discard, materialize
 from geoweave.sources.tables import read_table
 
 #: Shorter lines (headings, list items) say too little to count as copies.
@@ -42,7 +42,11 @@ def _half_variants(line: Column, n: Column) -> Column:
 
 
 def _word_variants(lines: DataFrame) -> DataFrame:
-    """``place, key``: keys of each line (place, line), whole and without each one of its words."""
+    """``place, kind, key``: keys of each line (place, line), whole and without each one of its words.
+
+    Equal keys of kind ``gap`` mean one replaced word; a ``shorter`` key equal to
+    the ``whole`` key of another line means one inserted word.
+    """
 
     def value(*parts: Column) -> Column:
         return F.shiftright(F.xxhash64(*parts), 21)  # sums of a long line's values stay within 64 bits
@@ -62,11 +66,21 @@ def _word_variants(lines: DataFrame) -> DataFrame:
         "here",
     )
     keys = F.array(
-        F.xxhash64("n", "i", F.col("whole") - F.col("here")),
-        F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail")),
-        F.when(F.col("i") == 0, F.xxhash64("n", F.lit(-1), "whole")),
+        F.struct(F.lit("gap").alias("kind"), F.xxhash64("n", "i", F.col("whole") - F.col("here")).alias("key")),
+        F.struct(F.lit("shorter"), F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail"))),
+        F.when(F.col("i") == 0, F.struct(F.lit("whole"), F.xxhash64("n", F.lit(-1), "whole"))),
     )
-    return sums.select("place", F.explode(keys).alias("key")).where("key is not null")
+    return sums.select("place", F.inline(keys)).where("key is not null")
+
+
+def _earliest_partners(keys: DataFrame) -> DataFrame:
+    """``place, low``: lines with an earlier line one word apart, and the earliest of those."""
+    meets = {"gap": "gap", "whole": "shorter", "shorter": "whole"}
+    first = [F.min(F.when(F.col("kind") == other, F.col("place"))).alias(f"of_{kind}") for kind, other in meets.items()]
+    groups = keys.groupBy("key").agg(*first, F.min("place").alias("low"), F.max("place").alias("high"))
+    met = F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"of_{kind}")) for kind in meets))
+    pairs = keys.join(groups.where("low < high").drop("low", "high"), "key").select("place", met.alias("low"))
+    return pairs.where("low < place").groupBy("place").agg(F.min("low").alias("low"))
 
 
 def within_one_word(x: Column, y: Column) -> Column:
@@ -87,7 +101,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """``id, at``: the lines of at least ``min_words`` words that an earlier line repeats.
+    """``id, lines``: per document the lines of at least ``min_words`` words that an earlier line repeats.
 
     Lines are ordered by document id, then by position (from 0). Words are what
     single spaces separate, compared as written. A line is a repeat when any
@@ -112,11 +126,10 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     halves = places.select("line", "place", F.explode("halves").alias("key"))
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     near = halves.join(shared, "key").select(F.col("place").alias("first")).distinct().join(firsts, "first")
-    near = materialize(near.join(places.select("id", "at", F.col("place").alias("first")), "first").select("id", "at"))
-    near = materialize(lines.join(near.hint("merge"), ["id", "at"]).select(_place().alias("place"), "line"))
+    near_places = materialize(near.join(places.select("id", "at", F.col("place").alias("first")), "first").select("id", "at"))
+    near = materialize(lines.join(near_places.hint("merge"), ["id", "at"]).select(_place().alias("place"), "line"))
     keys = materialize(_word_variants(near))
-    earliest = keys.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
-    partner = keys.join(earliest, "key").groupBy("place").agg(F.min("low").alias("low")).where("low < place")
+    partner = _earliest_partners(keys)
     earlier = near.select(F.col("place").alias("low"), F.col("line").alias("earlier"))
     edited = (
         near.join(partner, "place")
@@ -129,7 +142,10 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
         .where("copies > 1 or edited")
         .select(*same, "first", F.coalesce("edited", F.lit(False)).alias("edited"))
     )
-    return places.join(gone, same).where("edited or first <> place").select("id", "at")
+    repeats = places.join(gone, same).where("edited or first <> place").select("id", "at").distinct()
+    repeats = materialize(repeats.groupBy("id").agg(F.collect_list("at").alias("lines")))
+    discard(places, firsts, near_places, near, keys)
+    return repeats
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -140,8 +156,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
     becomes empty. Null texts, and rows without an id, stay as they are. Rows
     that share an id are one document.
     """
-    gone = repeated_lines(docs, id_col, text_col, min_words).distinct()
-    gone = materialize(gone.groupBy(F.col("id").alias("__id")).agg(F.collect_list("at").alias("__gone")))
+    gone = repeated_lines(docs, id_col, text_col, min_words).toDF("__id", "__gone")
     kept = F.array_join(
         F.filter(F.split(F.col(text_col), "\n"), lambda line, at: ~F.array_contains(F.col("__gone"), at)), "\n"
     )
