@@ -65,10 +65,14 @@ def _word_variants(lines: DataFrame) -> DataFrame:
         (F.sum("moved").over(line) - F.sum("moved").over(before)).alias("tail"),
         "here",
     )
+
+    def keyed(kind: str, key: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+
     keys = F.array(
-        F.struct(F.lit("gap").alias("kind"), F.xxhash64("n", "i", F.col("whole") - F.col("here")).alias("key")),
-        F.struct(F.lit("shorter"), F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail"))),
-        F.when(F.col("i") == 0, F.struct(F.lit("whole"), F.xxhash64("n", F.lit(-1), "whole"))),
+        keyed("gap", F.xxhash64("n", "i", F.col("whole") - F.col("here"))),
+        keyed("shorter", F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail"))),
+        F.when(F.col("i") == 0, keyed("whole", F.xxhash64("n", F.lit(-1), "whole"))),
     )
     return sums.select("place", F.inline(keys)).where("key is not null")
 
