@@ -33,7 +33,7 @@ BAND_RATIO = 1.35
 #: Bits of a set's parity bitmap. It can tell sets apart that differ in up to about half as many shingles.
 BITMAP = 1024
 _SIGNATURES = (
-    "id long, n_shingles long, set_a long, set_b long, "
+    "id long, n_shingles long, shared long, set_a long, set_b long, "
     + "".join(f"m{i} long, " for i in range(BITMAP // 64))
     + "tiles array<long>"
 )
@@ -65,19 +65,20 @@ class Bands:
         return found
 
 
-def tiles_of(ordered: np.ndarray, bands: Bands) -> np.ndarray:
-    """Tile keys of a sorted shingle set."""
+def tiles_of(ordered: np.ndarray, bands: Bands) -> tuple[np.ndarray, int]:
+    """Tile keys of a sorted shingle set, and in how many of them a similar set must be found as well."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(ordered + np.uint64(7)), dtype=np.uint64)))
-    keys = []
+    keys, shared = [], []
     for band, parts, spare in bands.of(len(ordered)):
         part = ((ordered >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         at = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(at))
         content = sums[at[full + 1]] - sums[at[full]]
         keys.append(mix(content + mix(full.astype(np.uint64) * np.uint64(4096) + np.uint64(band))))
+        shared.append(max(1, 1 + spare - (parts - len(full))))
         if parts - len(full) > spare:
             keys.append(mix(np.array([band], dtype=np.uint64)))
-    return np.concatenate(keys)
+    return np.concatenate(keys), min(shared)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -89,12 +90,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
             bits = np.bincount((found & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP).astype(np.uint8) & 1
             mask = np.packbits(bits).view(np.int64)
             sums = np.array([mix(found).sum(dtype=np.uint64), mix(~found).sum(dtype=np.uint64)]).view(np.int64)
-            rows.append((len(found), *sums, *mask))
-            tiles.append(tiles_of(found, bands).view(np.int64) if len(found) else np.zeros(0, np.int64))
-        table = np.array(rows, dtype=np.int64).reshape(-1, 3 + BITMAP // 64)
+            keys, shared = tiles_of(found, bands) if len(found) else (np.zeros(0, np.uint64), 0)
+            rows.append((len(found), shared, *sums, *mask))
+            tiles.append(keys.view(np.int64))
+        table = np.array(rows, dtype=np.int64).reshape(-1, 4 + BITMAP // 64)
         ends = np.cumsum([0, *map(len, tiles)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *tiles]))
-        names = ["id", "n_shingles", "set_a", "set_b", *(f"m{i}" for i in range(BITMAP // 64)), "tiles"]
+        names = ["id", "n_shingles", "shared", "set_a", "set_b", *(f"m{i}" for i in range(BITMAP // 64)), "tiles"]
         yield pa.RecordBatch.from_arrays([ids, *map(pa.array, table.T), lists], names=names)
 
 
@@ -177,8 +179,10 @@ def jaccard_groups(docs: DataFrame, id_col: str, text_col: str, size: int, perce
             .join(apart.alias("y"), F.col("x.tile") == F.col("y.tile"))
             .where((F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")))
             .where(_may_reach(percent))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-            .distinct()
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            .agg(F.count("*").alias("n"), F.max(F.greatest("x.shared", "y.shared")).alias("shared"))
+            .where("n >= shared")
+            .select("a", "b")
             .join(pairs.select("a", "b"), ["a", "b"], "left_anti")
         )
         more = materialize(_links(materialize(more), texts, size, percent))
