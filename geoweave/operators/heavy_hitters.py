@@ -1,20 +1,9 @@
-"""Frequent values and their shares in one pass, with bounded memory and shuffle.
-
-Each task counts its rows batch by batch and, whenever its counters pass
-``4 * k`` (``k = ceil(1 / error)``), applies the Misra-Gries reduction, so
-it never holds more than a few ``k`` counters whatever the number of
-distinct values; no value is undercounted by more than ``n_task / (k + 1)``
-in that task, so summing the counters over tasks undercounts any value by at
-most ``error * N`` in total. The shuffle carries at most ``k`` rows per task,
-and the estimate is centred in its error interval.
-"""
+"""Frequent values and their shares from one aggregate over one scan, with bounded memory and shuffle."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,33 +12,18 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, error: float = 0.00
     """Values of ``col`` with share at least ``min_share``: ``(col, share_estimate)``.
 
     Guarantees: every value with share ``>= min_share`` is returned, none with
-    share below ``min_share - error``, and ``share_estimate`` is within
-    ``error / 2`` of the true share. Null values are not counted.
-    """
-    k = max(1, math.ceil(1.0 / error))
+    share below ``min_share - error``, and ``share_estimate`` is at most
+    ``error`` above the true share. Null values are not counted.
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                # Misra-Gries reduction: subtract the (k+1)-th largest count from every
-                # counter and drop the ones that reach zero; at most k counters remain
-                # and no value loses more than total / (k + 1) over the whole task.
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        top = counts.nlargest(k)
-        rows = [(v, int(n), False) for v, n in top.items()] + [(None, total, True)]
-        yield pd.DataFrame(rows, columns=["value", "n", "is_total"])
-
-    summary = df.select(col).mapInPandas(summarise, "value string, n long, is_total boolean")
-    total = summary.where("is_total").agg(F.sum("n")).scalar()
-    merged = summary.where(~F.col("is_total")).groupBy("value").agg(F.sum("n").alias("n"))
-    # Undercount is at most error * N: centre the estimate in [n, n + error * N].
-    estimate = (F.col("n") + F.lit(error / 2) * total) / total
-    return merged.select(F.col("value").alias(col), estimate.alias("share_estimate")).where(
-        (F.col("n") / total) >= F.lit(min_share - error)
+    Each task keeps a frequent-items sketch and a count. A sketch of ``n``
+    counters overestimates by at most ``3.5 / n`` of all rows.
+    """
+    tracked = math.ceil(3.5 / error)
+    listed = math.ceil(1 / (min_share - error)) if min_share > error else tracked
+    summary = df.where(F.col(col).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", F.col(col), F.lit(min(listed, tracked)), F.lit(tracked)).alias("top"),
     )
+    found = summary.select("total", F.inline("top"))
+    shares = found.select(F.col("item").alias(col), (F.col("count") / F.col("total")).alias("share_estimate"))
+    return shares.where(F.col("share_estimate") >= min_share)

@@ -53,12 +53,17 @@ def merge_rows(
 ) -> int:
     """Merge message rows into the store; returns the number of the snapshot written.
 
-    Rows are resolved on ``prepared`` (or on a ready tier table ``tiers``).
+    Only the latest of the new versions are resolved, on ``prepared`` (or on a
+    ready tier table ``tiers``). Merging a version again replaces its place, so
+    a rerun after a dictionary change takes effect.
     """
-    incoming = attach_match(rows.select(*inputs.MESSAGE_COLUMNS), prepared, "hierarchical", tiers=tiers)
+    newest = inputs.latest_versions(rows.select(*inputs.MESSAGE_COLUMNS))
+    latest = attach_match(newest, prepared, "hierarchical", tiers=tiers)
     state = current_state(spark, store)
-    combined = incoming if state is None else state.select(*incoming.columns).unionByName(incoming)
-    latest = inputs.latest_versions(combined).select(*incoming.columns)
+    if state is not None:
+        stored = state.select(*latest.columns, F.lit(True).alias("_gw_stored"))
+        both = stored.unionByName(latest.withColumn("_gw_stored", F.lit(False)))
+        latest = inputs.latest_versions(both, "_gw_stored").drop("_gw_stored")
     versions = _snapshots(spark, store)
     number = (versions[-1] + 1) if versions else 1
     latest.write.parquet(f"{store}/{SNAPSHOT}{number:06d}")

@@ -52,13 +52,13 @@ def prepared_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return prepared_tier_table(gazetteer(spark, folder), terms(spark, folder))
 
 
-def latest_versions(msgs: DataFrame) -> DataFrame:
-    """One row per ``message_id``: the row with the greatest ``ingested_at``.
+def latest_versions(msgs: DataFrame, *ties: str) -> DataFrame:
+    """One row per ``message_id``: the row with the greatest ``ingested_at``, then the least ``ties``.
 
     Rows equal in ``message_id`` and ``ingested_at`` are copies, so the
     winner is unique up to copies. Spark plans the rank-1 filter with a
     partial per-key limit before the shuffle, so older versions are dropped
     map-side and only one row per key and task is shuffled.
     """
-    newest = Window.partitionBy("message_id").orderBy(F.col("ingested_at").desc())
+    newest = Window.partitionBy("message_id").orderBy(F.col("ingested_at").desc(), *ties)
     return msgs.withColumn("_gw_rank", F.row_number().over(newest)).where(F.col("_gw_rank") == 1).drop("_gw_rank")

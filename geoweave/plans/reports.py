@@ -243,10 +243,8 @@ def message_versions(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_locations(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Location texts holding at least ``min_share`` of located rows, with their share, in one pass.
 
-    Each task keeps a bounded Misra-Gries summary of its rows (at most
-    ``k`` counters, ``k`` set by the error bound); summaries are merged per
-    location across tasks and compared against the total. Every value with
-    share at least ``min_share`` is kept and none below ``min_share - 0.001``.
+    Every value with share at least ``min_share`` is kept and none below
+    ``min_share - 0.001``.
     """
     from geoweave.operators.heavy_hitters import heavy_hitters
 

@@ -42,3 +42,13 @@ def test_merge_order_and_reruns_do_not_matter(spark, scratch):
     expected = sorted(tuple(r) for r in current_mapped(msgs, prepared).collect())
     assert _mapped(spark, forward) == _mapped(spark, backward) == expected
     assert sorted(r[0] for r in expected) == [2, 3, 4]
+
+
+def test_merging_again_after_a_dictionary_change_replaces_places(spark, scratch):
+    msgs = spark.createDataFrame([_msg(i, "Goa,IN", "2021_01", 2) for i in range(50)], MESSAGE_SCHEMA)
+    prepared = fold_keys(gazetteer(spark))
+    store = os.path.join(scratch, "changed")
+    current.merge_period(spark, store, msgs, "2021_01", prepared)
+    assert len(_mapped(spark, store)) == 50
+    current.merge_period(spark, store, msgs, "2021_01", prepared.where("name not like '%goa%' and name <> 'in'"))
+    assert _mapped(spark, store) == []
