@@ -34,8 +34,7 @@ BAND_RATIO = 1.35
 BITMAP = 1024
 _SIGNATURES = (
     "id long, n_shingles long, shared long, set_a long, set_b long, "
-    + "".join(f"m{i} long, " for i in range(BITMAP // 64))
-    + "tiles array<long>"
+    + ", ".join(f"m{i} long" for i in range(BITMAP // 64))
 )
 
 
@@ -84,20 +83,27 @@ def tiles_of(ordered: np.ndarray, bands: Bands) -> tuple[np.ndarray, int]:
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     bands = Bands(percent)
     for batch in batches:
-        ids, rows, tiles = batch.column(0), [], []
+        rows = []
         for words in hashed_texts(binary(batch.column(1))):
             found = np.unique(shingles(words, size))
             bits = np.bincount((found & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP).astype(np.uint8) & 1
             mask = np.packbits(bits).view(np.int64)
             sums = np.array([mix(found).sum(dtype=np.uint64), mix(~found).sum(dtype=np.uint64)]).view(np.int64)
-            keys, shared = tiles_of(found, bands) if len(found) else (np.zeros(0, np.uint64), 0)
-            rows.append((len(found), shared, *sums, *mask))
-            tiles.append(keys.view(np.int64))
+            rows.append((len(found), tiles_of(found, bands)[1] if len(found) else 0, *sums, *mask))
         table = np.array(rows, dtype=np.int64).reshape(-1, 4 + BITMAP // 64)
-        ends = np.cumsum([0, *map(len, tiles)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *tiles]))
-        names = ["id", "n_shingles", "shared", "set_a", "set_b", *(f"m{i}" for i in range(BITMAP // 64)), "tiles"]
-        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, table.T), lists], names=names)
+        names = ["id", "n_shingles", "shared", "set_a", "set_b", *(f"m{i}" for i in range(BITMAP // 64))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, table.T)], names=names)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row (tile, id) for every tile that a text enters."""
+    bands = Bands(percent)
+    for batch in batches:
+        for at, words in enumerate(hashed_texts(binary(batch.column(1)))):
+            if len(words):
+                keys, _ = tiles_of(np.unique(shingles(words, size)), bands)
+                ids = pa.repeat(batch.column(0)[at], len(keys))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids], names=["tile", "id"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -123,9 +129,9 @@ def _may_reach(percent: int) -> Column:
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold on whole texts."""
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
+    """The pairs (a, b) that reach the threshold on whole texts; only texts in a pair are moved."""
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right")).join(pairs, "b", "left_semi")
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left")).join(pairs, "a", "left_semi")
     rows = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
     return rows.mapInArrow(partial(_overlaps, size=size, percent=percent), "a long, b long")
 
@@ -139,15 +145,11 @@ def jaccard_groups(docs: DataFrame, id_col: str, text_col: str, size: int, perce
     no shingles and link with nothing. Ids should be unique and not null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(texts.mapInArrow(partial(_signatures, size=size, percent=percent), _SIGNATURES))
+    thin = materialize(texts.mapInArrow(partial(_signatures, size=size, percent=percent), _SIGNATURES))
+    # All tiles together take more room than the texts: they go straight into their shuffle and are not stored first.
+    tiles = texts.mapInArrow(partial(_tiles, size=size, percent=percent), "tile long, id long")
     by_tile = Window.partitionBy("tile").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    members = materialize(
-        sets.select("id", F.explode("tiles").alias("tile"))
-        .select("tile", "id", F.first("id").over(by_tile).alias("lead"))
-        .where("id <> lead")
-    )
-    thin = materialize(sets.drop("tiles"))
-    discard(sets)
+    members = materialize(tiles.select("tile", "id", F.first("id").over(by_tile).alias("lead")).where("id <> lead"))
 
     first = members.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     joined = first.join(thin.alias("y"), F.col("b") == F.col("y.id")).join(thin.alias("x"), F.col("a") == F.col("x.id"))
