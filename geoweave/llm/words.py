@@ -7,7 +7,7 @@ number of rows in a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,12 +72,12 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def binary(column: pa.Array) -> list[bytes | None]:
-    """A string column of a batch as bytes."""
-    return column.cast(pa.large_binary()).to_pylist()
+def binary(column: pa.Array) -> Iterator[bytes | None]:
+    """The strings of a batch as bytes, copied one at a time."""
+    return (value.as_py() for value in column.cast(pa.large_binary()))
 
 
-def chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
     """The texts in runs of about ``CHUNK_BYTES``; null becomes empty."""
     chunk: list[bytes] = []
     held = 0
@@ -96,7 +96,7 @@ def text_bounds(chunk: list[bytes], starts: np.ndarray) -> np.ndarray:
     return np.searchsorted(starts, np.cumsum([len(text) + 1 for text in chunk]))
 
 
-def hashed_texts(texts: list[bytes | None], table: np.ndarray = SPACED) -> Iterator[np.ndarray]:
+def hashed_texts(texts: Iterable[bytes | None], table: np.ndarray = SPACED) -> Iterator[np.ndarray]:
     """The word hashes of each text in turn; none for null."""
     for chunk in chunks(texts):
         starts, _, hashes = hash_words(b"\n".join(chunk), table)
