@@ -425,3 +425,10 @@ BY_QUERY["resolution_by_dictionary"] = _with(TIER_ORDER, TERMS, KEPT_WORDS, PREP
   WHERE rn = 1)
 SELECT m.period, a.tier, a.dictionary, count(*) AS rows
 FROM msgs m LEFT JOIN answer a ON a.user_location IS NOT DISTINCT FROM m.user_location GROUP BY ALL"""
+
+BY_QUERY["allowlist_misplacements"] = f"""WITH mapped AS ({BY_QUERY["upsert_mapped_messages"]}),
+whole AS ({BY_QUERY["resolve_hierarchical"]})
+SELECT m.user_location, m.user_country, string_split(w.payload, ',')[4] AS full_country,
+       count(*) AS messages, count(DISTINCT m.user_id) AS users
+FROM mapped m JOIN whole w ON w.user_location IS NOT DISTINCT FROM m.user_location
+WHERE m.user_country IS DISTINCT FROM string_split(w.payload, ',')[4] GROUP BY ALL"""

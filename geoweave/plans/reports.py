@@ -15,7 +15,7 @@ from geoweave.functions.time import month_index, utc_date, utc_month
 from geoweave.operators.attach import PAYLOAD, attach_match, geotag
 from geoweave.operators.sizing import broadcast_if_small, materialize
 from geoweave.operators.topk import top_k_per_group
-from geoweave.plans import current, inputs
+from geoweave.plans import current, inputs, resolution
 from geoweave.plans.monthly import MAPPED_COLUMNS
 from geoweave.session import scratch_path
 
@@ -240,6 +240,22 @@ def message_versions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def allowlist_misplacements(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations that the allow-listed dictionaries put in another country than the full dictionaries do.
+
+    There the better match was filtered out. Messages are summed per location
+    and author first, so a frequent location is counted by many tasks.
+    """
+    by_author = _current(spark, folder).groupBy("user_location", "user_country", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    mapped = by_author.groupBy("user_location", "user_country").agg(F.sum("n").alias("messages"), F.count("user_id").alias("users"))
+    full = resolution.resolve_hierarchical(spark, folder).select(
+        F.col("user_location").alias("_gw_text"), F.get(F.split("payload", ","), 3).alias("full_country")
+    )
+    same_text = F.col("user_location").eqNullSafe(F.col("_gw_text"))
+    differs = ~F.col("user_country").eqNullSafe(F.col("full_country"))
+    return mapped.join(full, same_text).where(differs).select("user_location", "user_country", "full_country", "messages", "users")
+
+
 def approx_top_locations(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Location texts holding at least ``min_share`` of located rows, with their share, in one pass.
 
