@@ -8,8 +8,9 @@ in a tile are compared. A parity bitmap of each set bounds the overlap
 from above; the pairs it lets through are settled by intersecting the sorted
 shingle arrays of the whole texts.
 
-Members of a tile are first compared with its first document only, which joins
-a large group of copies in linear work. Pairs between tile members that are
+Documents with equal sets are linked by a grouped minimum. Members of a tile are
+then compared with its first document only, which joins a large group of near
+copies in linear work. Pairs between tile members that are
 still in different components are compared afterwards, so no link is missed.
 """
 
@@ -151,14 +152,16 @@ def jaccard_groups(docs: DataFrame, id_col: str, text_col: str, size: int, perce
     by_tile = Window.partitionBy("tile").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     members = materialize(tiles.select("tile", "id", F.first("id").over(by_tile).alias("lead")).where("id <> lead"))
 
+    # Equal sets link to the smallest id among them: their tiles may all be led by documents below the threshold.
+    equal = thin.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    equal = materialize(equal.where("a < b").drop("b"))
+    copies = thin.join(equal, ["set_a", "set_b"]).where("id <> a").select("a", F.col("id").alias("b"))
+
     first = members.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     joined = first.join(thin.alias("y"), F.col("b") == F.col("y.id")).join(thin.alias("x"), F.col("a") == F.col("x.id"))
-    copy = (F.col("x.set_a") == F.col("y.set_a")) & (F.col("x.set_b") == F.col("y.set_b"))
-    pairs = materialize(joined.where(copy | _may_reach(percent)).select("a", "b", copy.alias("copy")))
-    links = pairs.where("copy").select("a", "b").union(
-        _links(pairs.where("not copy").select("a", "b"), texts, size, percent)
-    )
-    links = materialize(links)
+    differ = (F.col("x.set_a") != F.col("y.set_a")) | (F.col("x.set_b") != F.col("y.set_b"))
+    pairs = materialize(joined.where(differ & _may_reach(percent)).select("a", "b"))
+    links = materialize(copies.union(_links(pairs, texts, size, percent)))
     known = components(links)
 
     # Tile members that the first documents left apart.
@@ -185,12 +188,12 @@ def jaccard_groups(docs: DataFrame, id_col: str, text_col: str, size: int, perce
             .agg(F.count("*").alias("n"), F.max(F.greatest("x.shared", "y.shared")).alias("shared"))
             .where("n >= shared")
             .select("a", "b")
-            .join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+            .join(pairs, ["a", "b"], "left_anti")
         )
         more = materialize(_links(materialize(more), texts, size, percent))
         if not more.isEmpty():
             known = components(links.union(more))
-    discard(members, pairs)
+    discard(members, equal, pairs)
     return thin.join(known, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )

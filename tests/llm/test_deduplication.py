@@ -47,6 +47,21 @@ def test_groups_equal_brute_force(spark):
         assert {r["id"]: (r["n_shingles"], r["component"]) for r in found} == _groups(rows, size, percent)
 
 
+def test_exact_copies_behind_less_similar_documents(spark):
+    # Invented texts: each earlier one differs from the two equal ones in two words, just below the threshold.
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(20):
+        words = list(base)
+        for at in (rng.randrange(5, 45), rng.randrange(55, 95)):
+            words[at] = f"x{i}"
+        rows.append((i, " ".join(words), None, "x"))
+    rows += [(i, " ".join(base), None, "x") for i in (20, 21)]
+    found = jaccard.jaccard_groups(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", 3, 90).collect()
+    assert {r["id"]: r["component"] for r in found} == {i: i for i in range(21)} | {21: 20}
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard.jaccard_groups(empty, "doc_id", "text", 3, 90).isEmpty()
