@@ -1,4 +1,4 @@
-"""Remove lines that an earlier line repeats, allowing one changed word.
+"""Remove lines that an earlier line repeats, allowing one changed word in all but short lines.
 
 Only DataFrame operations are used. Every line emits its deletion variants as
 hashed keys, in two steps so that most lines need only a few. Two lines within
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from geoweave.operators.sizing import discard, materialize
 from geoweave.sources.tables import read_table
 
-#: Shorter lines (headings, list items) say too little to count as copies.
+#: Shorter lines (headings, list items) count as copies only when equal: one other word makes them another line.
 MIN_WORDS = 8
 
 
@@ -105,14 +105,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """``id, lines``: per document the lines of at least ``min_words`` words that an earlier line repeats.
+    """``id, lines``: per document the lines that an earlier line repeats.
 
     Lines are ordered by document id, then by position (from 0). Words are what
     single spaces separate, compared as written. A line is a repeat when any
-    earlier line, itself a repeat or not, differs from it by at most one word.
+    earlier line, itself a repeat or not, equals it, or differs from it by one word
+    and both have at least ``min_words``. Blank lines are never repeats.
     """
     lines = _lines(docs, id_col, text_col)
-    counted = lines.withColumn("n", F.size(F.split("line", " "))).where(F.col("n") >= min_words)
+    counted = lines.where(F.col("line").rlike(r"\S")).withColumn("n", F.size(F.split("line", " ")))
     places = materialize(
         counted.select(
             "id",
@@ -120,7 +121,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
             _place().alias("place"),
             F.xxhash64("line").alias("line"),
             F.xxhash64(F.lit(1), "line").alias("check"),
-            _half_variants(F.col("line"), F.col("n")).alias("halves"),
+            F.when(F.col("n") >= min_words, _half_variants(F.col("line"), F.col("n"))).alias("halves"),
         )
     )
     same = ["line", "check"]

@@ -95,17 +95,21 @@ def test_repeated_lines_equal_brute_force(spark):
                 words[at : at + rng.randint(0, 1)] = rng.choices("abcdefgh", k=rng.randint(0, 1))
             text.append(" ".join(words))
         rows.append((i, "\n".join(text), None, "x"))
-    rows += [(40, None, None, "x"), (41, "", None, "x"), (42, "short\nshort", None, "x")]
+    rows += [(40, None, None, "x"), (41, "", None, "x"), (42, "short\n\nshort\n \n\n \nshore", None, "x")]
+    rows += [(43, "没有空格的一行文字" * 9, None, "x"), (44, "a\n" + "没有空格的一行文字" * 9 + "\na b", None, "x")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA), "doc_id", "text")
     assert found.columns == ["doc_id", "text", "id", "component", "lines_removed"]
-    expected, seen = {}, []
+    expected, seen, exact = {}, [], set()
     for i, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
             words = line.split(" ")
-            if len(words) < line_dedup.MIN_WORDS or not any(_one_edit(words, other) for other in seen):
+            long = len(words) >= line_dedup.MIN_WORDS
+            repeated = line in exact or (long and any(_one_edit(words, other) for other in seen))
+            if not line.strip() or not repeated:
                 kept.append(line)
-            if len(words) >= line_dedup.MIN_WORDS:
+            exact.add(line)
+            if long:
                 seen.append(words)
         expected[i] = None if text is None else "\n".join(kept)
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
