@@ -17,7 +17,7 @@ still in different components are compared afterwards, so no link is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,22 @@ _SIGNATURES = (
 )
 
 
+@cache
+def _spare_parts(differ: int, least: int) -> int:
+    """Parts beyond ``differ + 1`` so that a set of ``least`` shingles hardly ever leaves more than these empty."""
+    spare = 0
+    while spare <= 2 * differ:
+        parts = differ + 1 + spare
+        load = least / parts
+        empty = np.exp(-load)
+        # Five standard deviations above the expected number of empty parts.
+        need = int(parts * empty + 5 * np.sqrt(parts * empty * (1 - (1 + load) * empty)) + 1)
+        if need <= spare:
+            break
+        spare = need
+    return spare
+
+
 class Bands:
     """Size bands for a threshold in percent, with the number of parts that each needs."""
 
@@ -60,7 +76,7 @@ class Bands:
             most = self.low[band + 1] - 1
             differ = (100 - self.percent) * 2 * most // (100 + self.percent)
             # Parts left empty by a set say nothing about it; spare parts make up for that many.
-            spare = int(2 * (differ + 1) * np.exp(-self.low[band] / (differ + 1)) + 1) if differ else 0
+            spare = _spare_parts(differ, -(-self.percent * self.low[band] // 100)) if differ else 0
             found.append((band, differ + 1 + spare, spare))
         return found
 

@@ -2,6 +2,9 @@
 
 import random
 import re
+from collections import Counter
+
+import numpy as np
 
 from geoweave.llm import jaccard, line_dedup
 from geoweave.llm.components import components
@@ -62,6 +65,14 @@ def test_exact_copies_behind_less_similar_documents(spark):
     assert {r["id"]: r["component"] for r in found} == {i: i for i in range(21)} | {21: 20}
 
 
+def test_unrelated_texts_share_no_tile():
+    rng, bands, met = np.random.default_rng(1), jaccard.Bands(80), Counter()
+    for size in (24, 101, 819) * 100:
+        found = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+        met.update(set(jaccard.tiles_of(found, bands)[0].tolist()))
+    assert max(met.values()) <= 3
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard.jaccard_groups(empty, "doc_id", "text", 3, 90).isEmpty()
