@@ -27,22 +27,24 @@ UNKNOWN = "und"
 _PIECE = 1 << 17
 
 
-def _letter_table() -> np.ndarray:
-    """For each character of the basic plane its lower-case form, or a space where it is no letter."""
-    table = np.full(1 << 16, 32, dtype=np.uint32)
-    for code in range(1 << 16):
-        if chr(code).isalpha():
-            table[code] = ord(chr(code).lower()[0])
-    return table
+def _letter(code: int) -> int:
+    """A character's lower-case form, or a space where it is no letter."""
+    return ord(chr(code).lower()[0]) if chr(code).isalpha() else 32
 
 
-_TABLE = _letter_table()
+#: The letters of the basic plane.
+_TABLE = np.array([_letter(code) for code in range(1 << 16)], dtype=np.uint32)
 
 
 def _codes(text: str) -> np.ndarray:
     """Lower-case letters of a text as numbers, other characters as spaces."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    return np.where(codes < len(_TABLE), _TABLE[np.minimum(codes, len(_TABLE) - 1)], codes)
+    beyond = codes >= len(_TABLE)
+    letters = _TABLE[np.minimum(codes, len(_TABLE) - 1)]
+    if beyond.any():
+        found, places = np.unique(codes[beyond], return_inverse=True)
+        letters[beyond] = np.array([_letter(int(code)) for code in found], dtype=np.uint32)[places]
+    return letters
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:

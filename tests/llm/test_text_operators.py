@@ -63,6 +63,13 @@ def test_language_held_out_accuracy(spark, data_root):
     assert language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.ones(language.BUCKETS)).predict("12 !") == ("und", 0.0)
 
 
+def test_letters_beyond_the_basic_plane():
+    # Emoji are no letters; Gothic and Deseret letters are.
+    model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.ones(language.BUCKETS))
+    assert model.predict("😀🎉 🚀") == ("und", 0.0)
+    assert model.predict("𐌰𐌱")[0] == "en" and language.ngrams("𐐀")[0].tolist() == language.ngrams("𐐨😀")[0].tolist()
+
+
 def test_article_without_its_surroundings(spark):
     # An invented site: the box around "offer" repeats on every page and has no telling name.
     page = "<nav>menu</nav><div class=x7><p>offer</div><div class=y><h1>T{0}</h1><p>a&amp;b  {0} <b>c</b><br>d</div><footer>f"
