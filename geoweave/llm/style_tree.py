@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from geoweave.operators.sizing import materialize
 from geoweave.sources.tables import read_table
 
-#: Branches below this importance (0 to 1) are removed, if this many different pages of the host have them.
-LEAST_IMPORTANCE = 0.2
+#: Branches below this importance are removed, if this many different pages of the host have them. Importance is an
+#: entropy in nats, whatever the number of pages: two values, one of them on a tenth of the pages, have 0.33.
+LEAST_IMPORTANCE = 0.32
 LEAST_PAGES = 5
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -192,8 +193,9 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     """``host, branches``: element paths of each host that look and read alike on its pages (host, html).
 
     Importance is the larger entropy of presentation and content over the
-    different pages with the branch, as a share of the largest possible.
-    Identical pages count once.
+    different pages with the branch. It is not divided by the largest entropy
+    possible, which grows with the site: a byline with a few authors would count
+    as template on a large site only. Identical pages count once.
     """
     rows = pages.where("host is not null and html is not null").mapInArrow(
         _branches, "host string, branch long, page long, style long, content long"
@@ -203,7 +205,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     entropy = counts.groupBy("host", "branch", "kind").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same")
     )
-    importance = F.max(1 - F.col("same") / (F.col("pages") * F.log("pages")))
+    importance = F.max(F.log("pages") - F.col("same") / F.col("pages"))
     low = (
         entropy.where(F.col("pages") >= LEAST_PAGES)
         .groupBy("host", "branch")

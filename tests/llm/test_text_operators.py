@@ -79,6 +79,15 @@ def test_article_without_its_surroundings(spark):
     assert found == {i: f"T{i}\na&b {i} c d" for i in range(6)} | {6: ""}
 
 
+def test_few_authors_stay_on_a_large_site(spark):
+    # An invented site whose articles have one of two authors.
+    page = "<article><div class=a>By A{0}</div><div class=b>text {1} of its own</div><div class=c>same</div></article>"
+    rows = [(i, "http://h.example.org/", page.format(i % 2, i)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["id"]: r["text"] for r in style_tree.extract_articles(pages, "page_id", "url", "html").collect()}
+    assert found == {i: f"By A{i % 2}\ntext {i} of its own" for i in range(60)}
+
+
 def test_both_arc_versions_and_warc_records():
     for version, more in ((1, b""), (2, b"200 - - 0 f ")):
         about = b"%d 0 x\nfields\n" % version
