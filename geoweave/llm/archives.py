@@ -12,6 +12,7 @@ it piece by piece.
 
 from __future__ import annotations
 
+import gzip
 import re
 import uuid
 import zlib
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.operators.sizing import materialize
+from geoweave.operators.sizing import broadcast_if_small, discard, materialize
 
 #: Fields of a record's header line by version of the ARC file.
 ARC_FIELDS = {
@@ -101,29 +102,33 @@ class _Stream:
         return taken
 
 
+def _arc_header(line: bytes, names: list[str]) -> dict[str, str] | None:
+    """The fields of a record's header line; nothing if it is none."""
+    # A URL may hold spaces, the fields after it don't.
+    values = line.decode("utf-8", "replace").strip().rsplit(" ", len(names) - 1)
+    fields = dict(zip(names, values, strict=False))
+    return fields if fields.get("length", "").isdecimal() and fields["date"].isdecimal() else None
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and block of each record of an ARC file, its own description left out.
 
     The description says by which version's fields the header lines are read;
-    without one, version 1 holds. A last record that is shorter than declared is
-    returned as far as it goes.
+    without one, version 1 holds. A record whose header line is broken is left out,
+    up to the next line that is a header. A last record that is shorter than
+    declared is returned as far as it goes.
     """
     stream, names = _Stream(content), ARC_FIELDS[1]
     while True:
         offset = stream.offset
         line = stream.until(b"\n")
-        if not line:
-            if not len(stream.ready) and not len(stream.rest):
-                return
-            continue  # the line break after a record
-        described = line.startswith(b"filedesc://")
-        # The length is the last field in either version; a URL may hold spaces.
-        block = stream.take(int(line.rsplit(b" ", 1)[-1]))
-        if described:
-            names = ARC_FIELDS[int(block.split(b" ", 1)[0])]
-            continue
-        values = line.decode("utf-8", "replace").rsplit(" ", len(names) - 1)
-        yield offset, dict(zip(names, values, strict=True)), block
+        if not line and not len(stream.ready) and not len(stream.rest):
+            return
+        if line.startswith(b"filedesc://") and (length := line.rsplit(b" ", 1)[-1].strip()).isdigit():
+            version = stream.take(int(length)).split(b" ", 1)[0]
+            names = ARC_FIELDS[2 if version == b"2" else 1]
+        elif header := _arc_header(line, names):
+            yield offset, header, stream.take(int(header["length"]))
 
 
 def _read_arc(batches: Iterator[pa.RecordBatch], blocks: bool) -> Iterator[pa.RecordBatch]:
@@ -137,7 +142,7 @@ def _read_arc(batches: Iterator[pa.RecordBatch], blocks: bool) -> Iterator[pa.Re
             rows, held = [], 0
             for offset, record, block in arc_records(content.as_py()):
                 fields, payload = split_http(block)
-                name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path.rsplit('/', 1)[-1]}#{offset}")
+                name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{offset}")
                 values = [f"<urn:uuid:{name}>", *(record[k] for k in ("url", "ip", "date", "mime"))]
                 rows.append((*values, list(fields.items()), block if blocks else None, len(payload), digest(payload)))
                 held += len(block) if blocks else 1000
@@ -162,9 +167,21 @@ def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
     return files.select("path", "content").mapInArrow(partial(_read_arc, blocks=blocks), _RECORD)
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A record compressed by itself, without the zero byte that ends it.
+
+    The last byte belongs to the record's size and is zero below 16 MB; after a
+    larger record follows an empty member, which readers skip.
+    """
+    member = gzip.compress(record, 4, mtime=0)
+    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
+
+
 def _write_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(map(warc_record, batch.to_pylist()), pa.binary())], names=["record"])
+        rows = (dict(zip(batch.schema.names, values, strict=True)) for values in zip(*batch.columns, strict=True))
+        members = [gzip_member(warc_record({k: v.as_py() for k, v in row.items()}) + b"\r\n\r\n") for row in rows]
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
 
 
 def warc_record(row: dict) -> bytes:
@@ -193,24 +210,23 @@ def warc_record(row: dict) -> bytes:
 
 
 def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order: Column | None = None) -> None:
-    """Write the ARC archives under ``arc_path`` as gzip WARC files in the new folder ``warc_path``.
+    """Write the ARC archives under ``arc_path`` as WARC files in the new folder ``warc_path``.
 
     Of records with equal payloads, the first by ``order`` (by default date, then
-    record id) keeps the payload and the others become revisits of it.
+    record id) keeps the payload and the others become revisits of it. Every record
+    is compressed by itself, so that readers can start at any of them.
     """
     place = F.struct(*([order] if order is not None else []), "date", "record_id")
-    thin = materialize(read_arc(spark, arc_path, blocks=False).select("record_id", "payload_bytes", "payload_digest", place.alias("place")))
-    same = ["payload_digest", "payload_bytes"]
+    thin = read_arc(spark, arc_path, blocks=False).select("record_id", "payload_bytes", "payload_digest", place.alias("place"))
+    thin, same = materialize(thin), ["payload_digest", "payload_bytes"]
     first = thin.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     # Stored, so that the planner knows its size and moves the payloads only if it is large.
-    again = materialize(
-        thin.join(first, same).where("place <> first").select("record_id", F.col("first.record_id").alias("first_id"))
-    )
-    written = read_arc(spark, arc_path).join(again, "record_id", "left").mapInArrow(_write_warc, "record binary")
-    # Every WARC record ends with two line breaks, which the text writer puts after each row.
-    written.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip"
-    ).option("maxRecordsPerFile", RECORDS_PER_FILE).text(warc_path)
+    again = thin.join(broadcast_if_small(first), same).where("place <> first")
+    again = materialize(again.select("record_id", F.col("first.record_id").alias("first_id")))
+    written = read_arc(spark, arc_path).drop("fields").join(again, "record_id", "left").mapInArrow(_write_warc, "member binary")
+    # The text writer puts the zero byte after each row that ends a compressed record.
+    written.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(warc_path)
+    discard(thin, again)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -248,3 +264,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("content").mapInArrow(_read_warc, _WARC)
+
+
+def with_origin(records: DataFrame, name: str) -> DataFrame:
+    """``records`` as from ``read_warc`` with ``refers_to``: column ``name`` of the record that holds a revisit's payload.
+
+    It is null for records with a payload of their own.
+    """
+    revisits, first = F.col("fields")["warc-type"] == "revisit", F.col("fields")["warc-refers-to"]
+    again = records.where(revisits).withColumn("__first", first)
+    origins = records.where(~revisits).select(F.col("fields")["warc-record-id"].alias("__first"), F.col(name).alias("refers_to"))
+    origins = origins.join(again.select("__first").distinct(), "__first")
+    whole = records.where(~revisits).withColumn("refers_to", F.lit(None).cast(records.schema[name].dataType))
+    return whole.unionByName(again.join(broadcast_if_small(origins), "__first").drop("__first"))

@@ -150,14 +150,14 @@ def fit(
 
 def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, limit: int = TRAINING_ROWS) -> LanguageModel:
     """Train on rows with a label and a text; the ``limit`` rows with the smallest hashed ids give the weights."""
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    counts = rows.select(text_col).mapInArrow(_document_frequencies, "bucket long, n long")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    rows = rows.where("label is not null and text is not null")
+    counts = rows.select("text").mapInArrow(_document_frequencies, "bucket long, n long")
     held = {row.bucket: row.n for row in counts.groupBy("bucket").agg(F.sum("n").alias("n")).collect()}
     total = held.get(-1, 0)
     idf = np.array([np.log((1 + total) / (1 + held.get(i, 0))) + 1 for i in range(BUCKETS)])
-    chosen = rows.select(F.col(id_col).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(limit)
-    sample = rows.join(F.broadcast(chosen.distinct()), F.col(id_col) == F.col("chosen"), "left_semi")
-    sample = sample.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("at"))
+    chosen = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(limit)
+    sample = rows.join(F.broadcast(chosen.distinct()), "id", "left_semi").withColumn("at", F.xxhash64("id"))
     found = sorted(sample.toLocalIterator(), key=lambda row: (row.at, row.label, row.text))[:limit]
     return fit([row.text for row in found], [row.label for row in found], idf)
 

@@ -30,22 +30,27 @@ def _place(row_id: str = "id", at: str = "at") -> Column:
     return F.col(row_id).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col(at)
 
 
-def _half_variants(line: Column, n: Column) -> Column:
-    """Hashes of the line's first and last half, also as the longer line of a pair."""
+def _half_variants(line: Column, n: Column, min_words: int) -> list[Column]:
+    """Hashes of the line's first and last half, also as the longer line of a pair; null where it can't be one."""
     keys = []
-    for shorter in (n, n - 1):
+    for shorter, possible in ((n, n >= min_words), (n - 1, (n % 8 == 0) & (n > min_words))):
         # Multiples of four, so that lines of n and n - 1 words mostly have the same halves.
         half = (F.floor(shorter / 8) * 4).cast("int")
         for side, count in ((0, half), (1, -half)):
-            keys.append(F.xxhash64(F.lit(side), half, F.call_function("substring_index", line, F.lit(" "), count)))
-    return F.when(n % 8 == 0, F.array(*keys)).otherwise(F.array(*keys[:2]))
+            part = F.call_function("substring_index", line, F.lit(" "), count)
+            keys.append(F.when(possible, F.xxhash64(F.lit(side), half, part)))
+    return keys
+
+
+#: A line without one word, without one word as the longer line of a pair, and whole.
+GAP, SHORTER, WHOLE = 0, 1, 2
 
 
 def _word_variants(lines: DataFrame) -> DataFrame:
     """``place, kind, key``: keys of each line (place, line), whole and without each one of its words.
 
-    Equal keys of kind ``gap`` mean one replaced word; a ``shorter`` key equal to
-    the ``whole`` key of another line means one inserted word.
+    Equal keys of kind ``GAP`` mean one replaced word; a ``SHORTER`` key equal to
+    the ``WHOLE`` key of another line means one inserted word.
     """
 
     def value(*parts: Column) -> Column:
@@ -66,20 +71,20 @@ def _word_variants(lines: DataFrame) -> DataFrame:
         "here",
     )
 
-    def keyed(kind: str, key: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+    def keyed(kind: int, key: Column) -> Column:
+        return F.struct(F.lit(kind).cast("tinyint").alias("kind"), key.alias("key"))
 
     keys = F.array(
-        keyed("gap", F.xxhash64("n", "i", F.col("whole") - F.col("here"))),
-        keyed("shorter", F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail"))),
-        F.when(F.col("i") == 0, keyed("whole", F.xxhash64("n", F.lit(-1), "whole"))),
+        keyed(GAP, F.xxhash64("n", "i", F.col("whole") - F.col("here"))),
+        keyed(SHORTER, F.xxhash64(F.col("n") - 1, F.lit(-1), F.col("head") + F.col("tail"))),
+        F.when(F.col("i") == 0, keyed(WHOLE, F.xxhash64("n", F.lit(-1), "whole"))),
     )
     return sums.select("place", F.inline(keys)).where("key is not null")
 
 
 def _earliest_partners(keys: DataFrame) -> DataFrame:
     """``place, low``: lines with an earlier line one word apart, and the earliest of those."""
-    meets = {"gap": "gap", "whole": "shorter", "shorter": "whole"}
+    meets = {GAP: GAP, WHOLE: SHORTER, SHORTER: WHOLE}
     first = [F.min(F.when(F.col("kind") == other, F.col("place"))).alias(f"of_{kind}") for kind, other in meets.items()]
     groups = keys.groupBy("key").agg(*first, F.min("place").alias("low"), F.max("place").alias("high"))
     met = F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"of_{kind}")) for kind in meets))
@@ -114,6 +119,8 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     """
     lines = _lines(docs, id_col, text_col)
     counted = lines.where(F.col("line").rlike(r"\S")).withColumn("n", F.size(F.split("line", " ")))
+    halves = [half.alias(f"half_{i}") for i, half in enumerate(_half_variants(F.col("line"), F.col("n"), min_words))]
+    names = [f"half_{i}" for i in range(len(halves))]
     places = materialize(
         counted.select(
             "id",
@@ -121,16 +128,18 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
             _place().alias("place"),
             F.xxhash64("line").alias("line"),
             F.xxhash64(F.lit(1), "line").alias("check"),
-            F.when(F.col("n") >= min_words, _half_variants(F.col("line"), F.col("n"))).alias("halves"),
+            *halves,
         )
     )
     same = ["line", "check"]
-    firsts = materialize(places.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+    firsts = materialize(
+        places.groupBy(*same).agg(F.min("place").alias("first"), F.count("*").alias("copies"), *[F.min(c).alias(c) for c in names])
+    )
 
     # Distinct lines that share a half with another one, then those within one word of an earlier one.
-    halves = places.select("line", "place", F.explode("halves").alias("key"))
+    halves = firsts.select("line", "first", F.explode(F.array(*names)).alias("key")).where("key is not null")
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    near = halves.join(shared, "key").select(F.col("place").alias("first")).distinct().join(firsts, "first")
+    near = halves.join(shared, "key").select("first").distinct()
     near_places = materialize(near.join(places.select("id", "at", F.col("place").alias("first")), "first").select("id", "at"))
     near = materialize(lines.join(near_places.hint("merge"), ["id", "at"]).select(_place().alias("place"), "line"))
     keys = materialize(_word_variants(near))
@@ -157,9 +166,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
     """``docs`` with repeated lines taken out of the text, and ``lines_removed`` counting them.
 
     See ``repeated_lines`` for what counts as a repeat. Every row stays, with its
-    other columns and remaining lines unchanged; a text that loses all its lines
-    becomes empty. Null texts, and rows without an id, stay as they are. Rows
-    that share an id are one document.
+    other columns and remaining lines unchanged, but a column ``lines_removed`` is
+    replaced; a text that loses all its lines becomes empty. Null texts, and rows
+    without an id, stay as they are. Rows that share an id are one document.
     """
     gone = repeated_lines(docs, id_col, text_col, min_words).toDF("__id", "__gone")
     kept = F.array_join(
@@ -168,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words:
     cleaned = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(kept)
     joined = docs.join(gone.hint("merge"), docs[id_col].cast("long") == gone["__id"], "left")
     return joined.select(
-        *[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns],
+        *[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "lines_removed"],
         F.coalesce(F.size("__gone"), F.lit(0)).alias("lines_removed"),
     )
 
