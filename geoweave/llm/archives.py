@@ -70,7 +70,7 @@ class _Stream:
     def _more(self) -> bool:
         if not len(self.rest):
             return False
-        piece, self.rest = self.rest[: 1 << 20], self.rest[1 << 20 :]
+        piece, self.rest = self.rest[: 1 << 16], self.rest[1 << 16 :]
         if self.gzip is None:
             self.ready += piece
             return True
@@ -167,13 +167,13 @@ def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
     return files.select("path", "content").mapInArrow(partial(_read_arc, blocks=blocks), _RECORD)
 
 
-def gzip_member(record: bytes) -> bytes:
+def gzip_member(record: bytes, level: int = 4) -> bytes:
     """A record compressed by itself, without the zero byte that ends it.
 
     The last byte belongs to the record's size and is zero below 16 MB; after a
     larger record follows an empty member, which readers skip.
     """
-    member = gzip.compress(record, 4, mtime=0)
+    member = gzip.compress(record, level, mtime=0)
     return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
 
 
