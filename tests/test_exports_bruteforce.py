@@ -1,12 +1,14 @@
 """The export parser against a character-by-character CSV reader over each whole file."""
 
 import datetime as dt
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from geoweave.plans.exports import parse_message_exports
+from geoweave.plans.exports import parse_lines, parse_message_exports
+from geoweave.sources import exports
 
 HEADER = "message_id,user_id,created_at,lang,message,user_location"
 
@@ -79,10 +81,7 @@ def _valid(fields):
     return int(mid), int(uid), stamp, values[3], values[4], values[5]
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_parser_matches_brute_force(spark, data_root, tables, scratch):
-    folder = f"{data_root}/{tables}"
-    table = pq.read_table(f"{folder}/export_lines.parquet").to_pylist()
+def _expected(table):
     files = {}
     for row in table:
         files.setdefault(row["file_name"], []).append((row["line_no"], row["line"]))
@@ -94,5 +93,31 @@ def test_parser_matches_brute_force(spark, data_root, tables, scratch):
             row = _valid(fields)
             if row is not None:
                 expected.append((*row, period, name, first))
+    return expected
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_parser_matches_brute_force(spark, data_root, tables, scratch):
+    folder = f"{data_root}/{tables}"
+    expected = _expected(pq.read_table(f"{folder}/export_lines.parquet").to_pylist())
     got = [tuple(r) for r in parse_message_exports(spark, folder, quarantine=f"{scratch}/q").collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_stray_quotes_cost_no_other_record(spark, scratch, monkeypatch):
+    """Made-up files of which many fields hold quotes in odd places, read in blocks of a few lines."""
+    monkeypatch.setattr(exports, "BLOCK_LINES", 7)
+    rng = random.Random(4)
+    fields = ["plain", 'a 5" pipe', '""', "", '"a, b"', '"two\nlines"', '"one ""word"" quoted"', '"\n\n"', '"x"y', 'y"x"', '"a\n"" b,"']
+    table = []
+    for number in range(6):
+        records = [HEADER]
+        for i in range(120):
+            records.append(",".join([str(i), "7", "2021-01-02 03:04:05", *rng.choices(fields, k=3)]))
+        records += [""] * 3 + ['1,7,2021-01-02 03:04:05,en,"never closed,x'] * (number % 2)
+        lines = "\n".join(records).split("\n")
+        table += [{"file_name": f"msgs_2021_01.part-{number}.csv", "line_no": i, "line": line} for i, line in enumerate(lines, 1)]
+    rows = spark.createDataFrame([tuple(row.values()) for row in table], "file_name string, line_no long, line string")
+    got = [tuple(r) for r in parse_lines(rows.repartition(5), f"{scratch}/q").collect()]
+    assert len(got) == 720 and sorted(got, key=repr) == sorted(_expected(table), key=repr)
+    assert spark.read.parquet(f"{scratch}/q").count() == 3
