@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave.functions.place import country_field
@@ -164,6 +164,47 @@ def prepare_gazetteer(gaz: DataFrame, terms: DataFrame, exclude: str = "Alias")
     return fold_keys(exclude_dictionaries(filter_gazetteer(gaz, terms), exclude))
 
 
+#: Column of the table of places for each level that a dictionary's name lists.
+_LEVELS = {"city": "city", "district": "admin2", "admin2": "admin2", "state": "admin1", "country": "country"}
+_NUMBERED_TOGETHER = 64
+
+
+def _numbered(rows: DataFrame, by: str, key: str) -> DataFrame:
+    """Add ``ord``, from 0 without gaps for each value of ``by``; many tasks number a large value's rows."""
+    dealt = rows.withColumn("_gw_deal", F.pmod(F.xxhash64(key), F.lit(_NUMBERED_TOGETHER)))
+    before = Window.partitionBy(by).orderBy("_gw_deal").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(by, "_gw_deal").count().withColumn("_gw_start", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy(by, "_gw_deal").orderBy(key))
+    numbered = dealt.withColumn("_gw_place", place).join(F.broadcast(starts.drop("count")), [by, "_gw_deal"])
+    return numbered.withColumn("ord", F.col("_gw_start") + F.col("_gw_place") - 1).drop("_gw_deal", "_gw_start", "_gw_place")
+
+
+def gazetteer_from_places(places: DataFrame) -> DataFrame:
+    """The eleven dictionaries made from ``(place_id, city, admin2, admin1, country, country_code, population)``.
+
+    A dictionary's name lists the levels of its keys. Keys are in lower case, payloads
+    as written, without levels finer than the key's. The most populous place of a key
+    gives the payload, then the least ``place_id``. States also get keys with the
+    country's code. Keys with a null or blank level are not made.
+    """
+    columns = ("city", "admin2", "admin1", "country")
+    entries = []
+    for dictionary in PLACE_DICTIONARIES:
+        levels = [_LEVELS[word] for word in dictionary.split("_mapping")[0].split("_")]
+        finest = min(map(columns.index, levels))
+        payload = F.concat_ws(",", *[F.coalesce(c, F.lit("")) if i >= finest else F.lit("") for i, c in enumerate(columns)])
+        for key in [levels, ["admin1", "country_code"]] if dictionary == "state_country_mapping" else [levels]:
+            whole = F.lit(True)
+            for level in key:
+                whole &= F.coalesce(strip_space(level) != "", F.lit(False))
+            name = F.when(whole, F.lower(F.concat_ws(" ", *key)))
+            entries.append(F.struct(F.lit(dictionary).alias("dictionary"), name.alias("name"), payload.alias("mapped_data")))
+    keys = places.select("population", "place_id", F.inline(F.array(*entries))).where("name is not null")
+    rank = F.struct(F.col("population").isNull(), -F.col("population"), "place_id", "mapped_data")
+    best = keys.groupBy("dictionary", "name").agg(F.min_by("mapped_data", rank).alias("mapped_data"))
+    return _numbered(best, "dictionary", "name").select(*GAZETTEER_COLUMNS)
+
+
 def named_dictionaries(gaz: DataFrame, names: Sequence[str]) -> DataFrame:
     return gaz.where(F.col("dictionary").isin(list(names)))
 

@@ -28,6 +28,7 @@ from geoweave.operators.spans import city_chain
 from geoweave.plans import inputs
 from geoweave.session import scratch_path
 from geoweave.sources.csv_io import read_gazetteer, write_gazetteer
+from geoweave.sources.tables import read_table
 
 DEFAULT_NAMED = ("country_mapping", "state_mapping", "state_country_mapping")
 
@@ -96,6 +97,13 @@ def prepare_gazetteer(spark: SparkSession, folder: str, output: str | None = Non
     return read_gazetteer(spark, out).select("dictionary", "ord", "name", "mapped_data")
 
 
+def build_gazetteer_from_places(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Dictionaries for all countries of the table of places, written as one CSV file each and read back."""
+    out = output or scratch_path(spark, "from-places")
+    write_gazetteer(gz.gazetteer_from_places(read_table(spark, folder, "places")), out)
+    return read_gazetteer(spark, out).select("dictionary", "ord", "name", "mapped_data")
+
+
 def write_gazetteer_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The prepared dictionaries written as one named CSV file each and read back unchanged."""
     return prepare_gazetteer(spark, folder, output or scratch_path(spark, "gazetteer"))

@@ -21,6 +21,7 @@ from geoweave.operators.attach import geotag
 from geoweave.operators.gazetteer import PLACE_DICTIONARIES, filter_gazetteer, tier_table
 from geoweave.operators.sizing import keep
 from geoweave.plans import inputs
+from geoweave.plans.exports import parse_lines
 from geoweave.session import path_exists, scratch_path
 from geoweave.sources.tables import read_table
 from geoweave.sources.csv_io import (
@@ -32,8 +33,10 @@ from geoweave.sources.csv_io import (
     read_gazetteer,
     read_mapped,
     read_messages,
+    write_gazetteer,
     write_mapped,
 )
+from geoweave.sources.exports import period_of
 
 DEFAULT_PERIOD = "2020_12"
 FIRST_PERIOD = "2020_12"
@@ -172,10 +175,48 @@ def export_mapped_periods(spark: SparkSession, folder: str, output: str | None =
     """Mapped months shipped as exactly one CSV file per period, read back from those files."""
     mapped = geotag_periods(spark, folder)
     out = output or scratch_path(spark, "export")
-    export_periods(mapped, out)
+    export_periods(mapped, out, (FIRST_PERIOD, LAST_PERIOD))
     return read_exported(spark, out)
 
 
+EXPORT_FILE = "mapped_msgs_"
+_EXPORT_FIELDS = ("message_id", "user_id", "created_at", "lang", "message", "user_location", "period")
+EXPORT_SCHEMA = T.StructType(
+    [f for f in MESSAGE_SCHEMA.fields if f.name in _EXPORT_FIELDS and f.name != "period"]
+    + [T.StructField("period", T.StringType()), T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    + MAPPED_SCHEMA.fields[len(MESSAGE_SCHEMA.fields) :]
+)
+
+
+def map_lines(lines: DataFrame, dictionaries: str, output: str, quarantine: str, first: str = FIRST_PERIOD, last: str = LAST_PERIOD) -> None:
+    """The whole run over raw export files: parse, resolve, drop unresolved rows, write one file per month.
+
+    ``lines`` are those of the export files, ``dictionaries`` is a folder of prepared
+    dictionaries. Each month from ``first`` to ``last`` becomes one headerless file
+    ``mapped_msgs_YYYY_MM.csv`` in ``output``. The months' files take their places
+    only after all are written, so a failure in any month replaces none of them.
+    """
+    chosen = lines.where(period_of(F.col("file_name")).between(first, last))
+    rows = parse_lines(chosen, quarantine)
+    prepared = read_gazetteer(lines.sparkSession, dictionaries, PLACE_DICTIONARIES)
+    mapped = geotag(rows, prepared, "hierarchical").select(*[f.name for f in EXPORT_SCHEMA.fields])
+    export_periods(mapped, output, (first, last), EXPORT_FILE)
+
+
+def map_export_files(
+    spark: SparkSession, folder: str, first: str = FIRST_PERIOD, last: str = LAST_PERIOD, output: str | None = None
+) -> DataFrame:
+    """Raw monthly export files mapped to places, one file per month, read back from these files.
+
+    The dictionaries are prepared and stored first, as the run loads them from files.
+    """
+    work = scratch_path(spark, "export-run")
+    out = output or f"{work}/mapped"
+    write_gazetteer(inputs.prepared(spark, folder), f"{work}/dictionaries")
+    map_lines(read_table(spark, folder, "export_lines"), f"{work}/dictionaries", out, f"{work}/quarantine", first, last)
+    return read_exported(spark, out, EXPORT_SCHEMA)
+
+
 # --- restart after a stop ------------------------------------------------------------------------
 
 RUN_SCHEMA = T.StructType(

@@ -8,8 +8,9 @@ quoted one, which keeps the two apart.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,23 +109,32 @@ def write_quarantine(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _write_named(df: DataFrame, by: str, folder: str, header: bool) -> None:
+def _write_named(df: DataFrame, by: str, folder: str, header: bool, replaces: Callable[[str], bool] | None = None) -> None:
     """Write one CSV file per value of ``by``, named ``<value>.csv``, replacing a file of that name.
 
     The files are first written to a hidden folder beside their place and then
-    renamed, so readers never see a partial file.
+    renamed, so readers never see a partial file and a failed job replaces none.
+    Older files of values that ``replaces`` names and that have no rows now become empty.
     """
     context = df.sparkSession.sparkContext
     written = f"{folder.rstrip('/')}/.written-{uuid.uuid4().hex}"
-    _writer(df, header).partitionBy(by).csv(written)
+    # A session's limit of records per file must not split a value's file.
+    _writer(df, header).option("maxRecordsPerFile", 0).partitionBy(by).csv(written)
     fs, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
     replace = context._gateway.new_array(getattr(fs, "Options$Rename"), 1)
     replace[0] = getattr(fs, "Options$Rename").OVERWRITE
     path = fs.Path(written)
-    files = fs.FileContext.getFileContext(path.toUri(), conf)
-    for found in path.getFileSystem(conf).globStatus(fs.Path(f"{written}/{by}=*/part-*")) or []:
-        value = unquote(found.getPath().getParent().getName().split("=", 1)[1])
-        files.rename(found.getPath(), fs.Path(f"{folder.rstrip('/')}/{value}.csv"), replace)
+    store, files = path.getFileSystem(conf), fs.FileContext.getFileContext(path.toUri(), conf)
+    found = [status.getPath() for status in store.globStatus(fs.Path(f"{written}/{by}=*/part-*")) or []]
+    named = {unquote(part.getParent().getName().split("=", 1)[1]): part for part in found}
+    if len(named) < len(found):
+        raise RuntimeError(f"{len(found)} files for {len(named)} values of {by}: the rows of each value must be in one partition")
+    for old in (store.globStatus(fs.Path(f"{folder.rstrip('/')}/*.csv")) or []) if replaces else []:
+        value = old.getPath().getName().removesuffix(".csv")
+        if value not in named and replaces(value):
+            store.create(old.getPath(), True).close()
+    for value, part in named.items():
+        files.rename(part, fs.Path(f"{folder.rstrip('/')}/{value}.csv"), replace)
 
 
 def write_gazetteer(gaz: DataFrame, folder: str) -> None:
@@ -204,19 +214,26 @@ def read_allowlist_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def export_periods(df: DataFrame, folder: str) -> None:
-    """Write exactly one headerless CSV file ``<YYYY_MM>.csv`` per period.
+def export_periods(df: DataFrame, folder: str, months: tuple[str, str] | None = None, prefix: str = "") -> None:
+    """Write exactly one headerless CSV file ``<prefix><YYYY_MM>.csv`` per period of ``df``.
 
     All rows of a period are shuffled into one task, so a period's file is as
-    large as its month. Periods without rows get no file, and files of periods
-    that ``df`` does not hold are left alone.
+    large as its month. Periods without rows get no file; if an earlier run left one
+    for a month between the given first and last one, it becomes empty. Other files
+    stay as they are.
     """
-    _write_named(df.repartition("period").sortWithinPartitions("period"), "period", folder, header=False)
+    rows = df.withColumn("_gw_file", F.concat(F.lit(prefix), "period")).drop("period")
+
+    def covered(name: str) -> bool:
+        month = re.fullmatch(re.escape(prefix) + r"(\d{4}_\d{2})", name)
+        return bool(months and month and months[0] <= month[1] <= months[1])
+
+    _write_named(rows.repartition("_gw_file").sortWithinPartitions("_gw_file"), "_gw_file", folder, False, covered)
 
 
 def read_exported(spark: SparkSession, folder: str, schema: T.StructType = MAPPED_SCHEMA) -> DataFrame:
     """Rows of the files written by ``export_periods``, with the period taken from the file name."""
     stored = T.StructType([f for f in schema.fields if f.name != "period"])
-    period = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)\.csv$", 1)
+    period = F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}_[0-9]{2})\.csv$", 1)
     rows = _reader(spark, stored, False).option("pathGlobFilter", "*.csv").csv(folder)
     return rows.select("*", period.alias("period")).select(*[f.name for f in schema.fields])

@@ -163,3 +163,24 @@ def test_failed_month_swap_keeps_the_old_month(spark):
     back = spark.read.format("jdbc").options(url=url, dbtable="mapped", **props).load()
     assert sorted(r["message_id"] for r in back.collect()) == [1, 2]
     assert not any(jdbc.table_exists(spark, url, t, props) for t in ["mapped_staging"])
+
+
+def test_named_files_keep_every_row_under_a_limit_per_file(spark, scratch):
+    rows = spark.createDataFrame([(i, f"2021_0{1 + i % 2}") for i in range(60)], "message_id long, period string")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "10")
+    try:
+        csv_io.export_periods(rows, scratch)
+        gaz = rows.selectExpr("'d' as dictionary", "message_id as ord", "'n' as name", "'p' as mapped_data")
+        csv_io.write_gazetteer(gaz, f"{scratch}/dictionaries")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert _rows(csv_io.read_exported(spark, scratch, rows.schema)) == _rows(rows)
+    assert csv_io.read_gazetteer(spark, f"{scratch}/dictionaries").count() == 60
+
+
+def test_months_exported_again_leave_no_old_rows(spark, scratch):
+    rows = spark.createDataFrame([(i, f"2021_0{1 + i % 3}") for i in range(9)], "message_id long, period string")
+    csv_io.export_periods(rows, scratch, prefix="m_")
+    csv_io.export_periods(rows.where("period = '2021_01'"), scratch, ("2021_01", "2021_02"), "m_")
+    found = csv_io.read_exported(spark, scratch, rows.schema)
+    assert _rows(found) == _rows(rows.where("period <> '2021_02'"))
