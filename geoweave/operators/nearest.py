@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.operators.sizing import broadcast_if_small, keep
+from geoweave.operators.sizing import fits, keep
 
 EARTH_RADIUS_KM = 6371.0
 #: Places no farther apart than this count as equally far (one millimetre).
@@ -26,6 +26,8 @@ _SLACK = 1e-9
 #: Cubes are cut until none holds more places than this, or until they are about 12 metres wide.
 PLACES_PER_CUBE = 32
 _DEEPEST = 10
+#: Down to this level the globe touches a few thousand cubes at most, however many places there are.
+_FEW = 3
 _AXES = ("x", "y", "z")
 
 
@@ -45,13 +47,11 @@ def _on_sphere(df: DataFrame, id_col: str, latitude: str, longitude: str) -> Dat
     )
 
 
-def _cube(level: int) -> Column:
+def _cube(level: int | Column) -> Column:
     """Number of the cube that holds (x, y, z): 21 bits for each axis."""
-    number = F.lit(0).cast("long")
-    for axis in _AXES:
-        step = F.least(F.floor((F.col(axis) + 1) / 2 * 4**level), F.lit(4**level - 1)).cast("long")
-        number = F.shiftleft(number, 21) + step
-    return number
+    across = F.pow(F.lit(4), level).cast("long") if isinstance(level, Column) else F.lit(4**level)
+    steps = [F.least(F.floor((F.col(axis) + 1) / 2 * across), across - 1) for axis in _AXES]
+    return (steps[0] * (1 << 21) + steps[1]) * (1 << 21) + steps[2]
 
 
 def _length(parts: list[Column]) -> Column:
@@ -70,11 +70,11 @@ def _least_distance(level: int) -> Column:
 
 
 def _depth(places: DataFrame) -> int:
-    for level in range(1, _DEEPEST):
-        fullest = places.groupBy(_cube(level).alias("cube")).count().agg(F.max("count")).first()[0]
-        if (fullest or 0) <= PLACES_PER_CUBE:
-            return level
-    return _DEEPEST
+    """How often space must be cut until no cube holds too many places."""
+    levels = places.select("*", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST - 1))).alias("level"))
+    counts = levels.groupBy("level", _cube(F.col("level")).alias("cube")).count()
+    fullest = counts.groupBy("level").agg(F.max("count").alias("n"))
+    return fullest.where(F.col("n") <= PLACES_PER_CUBE).agg(F.min("level")).first()[0] or _DEEPEST
 
 
 def nearest_places(
@@ -88,21 +88,21 @@ def nearest_places(
     """
     # Of several places at one spot, only the one with the least id can win.
     places = keep(_on_sphere(places, place_id, latitude, longitude).groupBy(*_AXES).agg(F.min("id").alias("id")))
-    depth = _depth(places)
-    near = _on_sphere(points, point_id, latitude, longitude).withColumn("cube", F.lit(0).cast("long"))
+    depth, small = _depth(places), fits(places)
+    near = _on_sphere(points, point_id, latitude, longitude).withColumn("cube", _cube(0))
     of_point = Window.partitionBy("id")
     for level in range(1, depth + 1):
         # Any place of a cube shows how far its nearest one is at most.
         cubes = places.groupBy(_cube(level - 1).alias("within"), _cube(level).alias("inner")).agg(
             F.min(F.struct(*_AXES)).alias("one")
         )
-        near = near.join(broadcast_if_small(cubes), F.col("cube") == F.col("within"))
+        near = near.join(F.broadcast(cubes) if small or level <= _FEW else cubes, F.col("cube") == F.col("within"))
         near = near.select("id", *_AXES, F.col("inner").alias("cube"), _length([F.col(a) - F.col(f"one.{a}") for a in _AXES]).alias("most"))
         near = near.withColumn("most", F.min("most").over(of_point)).where(_least_distance(level) <= F.col("most") + _SLACK)
     ends = places.select(_cube(depth).alias("cube"), F.col("id").alias("place"), F.struct(*_AXES).alias("one"))
     apart = _length([F.col(a) - F.col(f"one.{a}") for a in _AXES])
     across = _length([F.col(a) + F.col(f"one.{a}") for a in _AXES])
-    found = near.join(broadcast_if_small(ends), "cube").select(
+    found = near.join(F.broadcast(ends) if small else ends, "cube").select(
         "id", "place", (2 * EARTH_RADIUS_KM * F.atan2(apart, across)).alias("distance_km")
     )
     found = found.withColumn("least", F.min("distance_km").over(of_point)).where(F.col("distance_km") <= F.col("least") + SAME_DISTANCE_KM)
