@@ -1,73 +1,128 @@
 """The current mapped table: one row per message, its latest exported version.
 
 The store keeps the latest version of every message seen so far, resolved or
-not, in numbered snapshots ``<store>/v=<n>``. Merging a period reads the
-newest snapshot, adds the period's rows (resolved on the prepared
+not, in buckets of neighbouring message ids. Ids grow with time, so an export
+month mostly brings new buckets and touches few old ones. Merging a month reads
+the buckets it touches, adds the month's rows (resolved on the prepared
 dictionaries), keeps the greatest ``ingested_at`` per ``message_id`` and writes
-the next snapshot. Because "latest" is a maximum, merging periods in any
-order, or the same period twice, gives the same table. Unresolved latest
-versions stay in the store (so an older resolved version can never come
-back) and are left out of the mapped view, which is how a message whose new
-version is unresolved is deleted from the mapped table.
-
-Each merge rewrites the snapshot once; snapshots are never modified in place,
-so a failed merge leaves the previous snapshot as the current one.
+these buckets anew. A manifest, the small file ``manifest/<n>.json``, then names the
+folder that holds each bucket; it is written last, so a failed merge changes
+nothing, and readers of an older manifest still find their files.
+
+Because "latest" is a maximum, merging periods in any order, or the same period
+twice, gives the same table. Unresolved latest versions stay in the store (so an
+older resolved version can never come back) and are left out of the mapped view,
+which is how a message whose new version is unresolved is deleted from the mapped
+table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoweave.operators.attach import PAYLOAD, attach_match, expand_place
 from geoweave.plans import inputs
-from geoweave.session import path_exists
+from geoweave.sources.csv_io import MESSAGE_SCHEMA
+
+#: Messages in a bucket, about: the first merge chooses the width of all buckets by it.
+BUCKET_ROWS = 1_000_000
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _conf(spark: SparkSession):
+    return spark.sparkContext._jsc.hadoopConfiguration()
+
+
+def _version(spark: SparkSession, store: str) -> int:
+    """Number of the latest manifest, 0 if there is none."""
+    path = _path(spark, f"{store}/manifest/*.json")
+    found = path.getFileSystem(_conf(spark)).globStatus(path) or []
+    return max((int(status.getPath().getName().removesuffix(".json")) for status in found), default=0)
+
+
+def _manifest(spark: SparkSession, store: str, version: int) -> tuple[int, dict[int, str]]:
+    """How many low bits of an id its bucket leaves out, and the folder that holds each bucket."""
+    path = _path(spark, f"{store}/manifest/{version:06d}.json")
+    source = path.getFileSystem(_conf(spark)).open(path)
+    found = json.loads(bytes(source.readAllBytes()))
+    source.close()
+    return found["shift"], {int(bucket): folder for bucket, folder in found["folders"].items()}
 
-SNAPSHOT = "v="
 
+def _write_manifest(spark: SparkSession, store: str, version: int, shift: int, held: dict[int, str]) -> None:
+    """Written under another name first: a manifest appears whole or not at all."""
+    path, hidden = _path(spark, f"{store}/manifest/{version:06d}.json"), _path(spark, f"{store}/manifest/.{uuid.uuid4().hex}")
+    files = path.getFileSystem(_conf(spark))
+    out = files.create(hidden)
+    out.write(json.dumps({"shift": shift, "folders": held}).encode())
+    out.close()
+    if not files.rename(hidden, path):
+        raise FileExistsError(f"{path}: another merge has written this manifest")
 
-def _snapshots(spark: SparkSession, store: str) -> list[int]:
-    if not path_exists(spark, store):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT) and path_exists(spark, f"{status.getPath()}/_SUCCESS"):
-            found.append(int(name[len(SNAPSHOT):]))
-    return sorted(found)
+
+def _read_buckets(spark: SparkSession, store: str, held: dict[int, str]) -> DataFrame:
+    schema = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(PAYLOAD, T.StringType())])
+    return spark.read.schema(schema).parquet(*[f"{store}/data/{folder}/bucket={bucket}" for bucket, folder in sorted(held.items())])
 
 
 def current_state(spark: SparkSession, store: str) -> DataFrame | None:
-    """The newest complete snapshot: latest version of every message, ``state_abbreviation`` null if unresolved."""
-    versions = _snapshots(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store}/{SNAPSHOT}{versions[-1]:06d}")
+    """The latest version of every message, ``state_abbreviation`` null if unresolved; None before the first merge."""
+    version = _version(spark, store)
+    return _read_buckets(spark, store, _manifest(spark, store, version)[1]) if version else None
+
+
+def _shift(rows: DataFrame) -> int:
+    """Bits to leave out so that buckets of equal width hold about ``BUCKET_ROWS`` of ``rows`` each."""
+    low, high, n = rows.agg(F.min("message_id"), F.max("message_id"), F.count("*")).first()
+    width = (high - low + 1) * BUCKET_ROWS // n if n else 1
+    return min(62, max(0, width.bit_length() - 1))
+
+
+def _bucket(shift: int) -> Column:
+    return F.shiftright("message_id", shift)
+
+
+def merge_resolved(spark: SparkSession, store: str, rows: DataFrame) -> int:
+    """Merge message rows that have their place already; returns the number of the manifest that holds.
+
+    Without rows, nothing is written. One merge runs at a time; a second one that
+    ends later fails instead of undoing the first.
+    """
+    version = _version(spark, store)
+    shift, held = _manifest(spark, store, version) if version else (_shift(rows), {})
+    touched = {r[0] for r in rows.select(_bucket(shift)).distinct().collect()}
+    if not touched:
+        return version
+    latest = rows.select(*inputs.MESSAGE_COLUMNS, PAYLOAD, F.lit(False).alias("_gw_stored"))
+    old = {bucket: folder for bucket, folder in held.items() if bucket in touched}
+    if old:
+        latest = latest.unionByName(_read_buckets(spark, store, old).withColumn("_gw_stored", F.lit(True)))
+    latest = inputs.latest_versions(latest, "_gw_stored").drop("_gw_stored")
+    folder = uuid.uuid4().hex
+    # Rebalancing writes few files per bucket and splits a bucket that is too large for one task.
+    spread = latest.withColumn("bucket", _bucket(shift)).hint("rebalance", "bucket")
+    spread.write.partitionBy("bucket").parquet(f"{store}/data/{folder}")
+    _write_manifest(spark, store, version + 1, shift, held | dict.fromkeys(touched, folder))
+    return version + 1
 
 
 def merge_rows(
     spark: SparkSession, store: str, rows: DataFrame, prepared: DataFrame | None, tiers: DataFrame | None = None
 ) -> int:
-    """Merge message rows into the store; returns the number of the snapshot written.
+    """Resolve message rows on ``prepared`` (or a ready tier table ``tiers``) and merge them into the store.
 
-    Only the latest of the new versions are resolved, on ``prepared`` (or on a
-    ready tier table ``tiers``). Merging a version again replaces its place, so
-    a rerun after a dictionary change takes effect.
+    Merging a version again replaces its place, so a rerun after a dictionary change
+    takes effect.
     """
-    newest = inputs.latest_versions(rows.select(*inputs.MESSAGE_COLUMNS))
-    latest = attach_match(newest, prepared, "hierarchical", tiers=tiers)
-    state = current_state(spark, store)
-    if state is not None:
-        stored = state.select(*latest.columns, F.lit(True).alias("_gw_stored"))
-        both = stored.unionByName(latest.withColumn("_gw_stored", F.lit(False)))
-        latest = inputs.latest_versions(both, "_gw_stored").drop("_gw_stored")
-    versions = _snapshots(spark, store)
-    number = (versions[-1] + 1) if versions else 1
-    latest.write.parquet(f"{store}/{SNAPSHOT}{number:06d}")
-    return number
+    return merge_resolved(spark, store, attach_match(rows, prepared, "hierarchical", tiers=tiers))
 
 
 def merge_period(spark: SparkSession, store: str, msgs: DataFrame, period: str, prepared: DataFrame) -> int:

@@ -18,6 +18,7 @@ from geoweave.operators.topk import top_k_per_group
 from geoweave.plans import current, inputs, resolution
 from geoweave.plans.monthly import MAPPED_COLUMNS
 from geoweave.session import scratch_path
+from geoweave.sources.csv_io import MAPPED_SCHEMA
 
 
 def current_mapped(msgs: DataFrame, prepared: DataFrame | None, tiers: DataFrame | None = None) -> DataFrame:
@@ -26,14 +27,17 @@ def current_mapped(msgs: DataFrame, prepared: DataFrame | None, tiers: DataFrame
 
 
 def upsert_mapped_messages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """The mapped table keyed by message, merged into a snapshot store; a later version replaces an earlier one.
-
-    All exports are merged in one step here; ``current.merge_period`` merges
-    one period at a time into the same kind of store with the same result.
-    """
+    """The mapped table keyed by message, each export month merged in turn; a later version replaces an earlier one."""
     target = store or scratch_path(spark, "current")
-    current.merge_rows(spark, target, inputs.messages(spark, folder), None, inputs.prepared_tiers(spark, folder))
-    return current.mapped_view(current.current_state(spark, target)).select(*MAPPED_COLUMNS)
+    resolved = attach_match(inputs.messages(spark, folder), None, "hierarchical", tiers=inputs.prepared_tiers(spark, folder))
+    # Dealt by month once, so that each merge reads its own month instead of the whole table.
+    months = scratch_path(spark, "months")
+    resolved.write.partitionBy("period").parquet(months)
+    resolved = spark.read.schema(resolved.schema).parquet(months)
+    for period in sorted(r["period"] for r in resolved.select("period").distinct().collect()):
+        current.merge_resolved(spark, target, resolved.where(F.col("period") == period))
+    state = current.current_state(spark, target)
+    return spark.createDataFrame([], MAPPED_SCHEMA) if state is None else current.mapped_view(state).select(*MAPPED_COLUMNS)
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:

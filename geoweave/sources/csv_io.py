@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoweave.sources.csv_records import csv_records
+
 # Spark turns unquoted empty fields into this value and this value into null; it cannot occur in text.
 NULL_MARK = "\ufffe\uffff"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -63,19 +65,25 @@ def _writer(df: DataFrame, header: bool):
     )
 
 
+#: How the fields of a record are read.
+_CSV_FIELDS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NULL_MARK,
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "mode": "PERMISSIVE",
+}
+
+
 def _reader(spark: SparkSession, schema: T.StructType, header: bool, multiline: bool = True):
     return (
         spark.read.schema(schema)
+        .options(**_CSV_FIELDS)
         .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
         .option("multiLine", multiline)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", NULL_MARK)
         .option("lineSep", "\n")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("mode", "PERMISSIVE")
     )
 
 
@@ -86,9 +94,23 @@ def read_messages(
     header: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
-    """Scan message CSV files with a header; quoted fields may hold commas, quotes and line breaks."""
+    """Scan message CSV files with a header; quoted fields may hold commas, quotes and line breaks.
+
+    Many tasks read one large file: it is split at line breaks anywhere, and lines
+    that belong to one record are joined afterwards. Without line breaks in fields
+    (``multiline`` off), or without a header, Spark's own reader does.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return _reader(spark, schema, header, multiline).csv(paths)
+    if not (header and multiline):
+        return _reader(spark, schema, header, multiline).csv(paths)
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    # Ids grow within a split, and splits are ordered by where they start in the file.
+    start = F.col("_metadata.file_block_start")
+    place = F.struct(start.alias("start"), F.monotonically_increasing_id().alias("at"))
+    lines = lines.select(F.col("_metadata.file_path").alias("file_name"), place.alias("line_no"), F.col("value").alias("line"))
+    records = csv_records(lines, F.col("line_no.start"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    return records.select(F.from_csv("text", fields, _CSV_FIELDS).alias("row")).select("row.*")
 
 
 def write_mapped(df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> None:

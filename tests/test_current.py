@@ -52,3 +52,20 @@ def test_merging_again_after_a_dictionary_change_replaces_places(spark, scratch)
     assert len(_mapped(spark, store)) == 50
     current.merge_period(spark, store, msgs, "2021_01", prepared.where("name not like '%goa%' and name <> 'in'"))
     assert _mapped(spark, store) == []
+
+
+def test_a_month_rewrites_only_the_buckets_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(current, "BUCKET_ROWS", 10)
+    prepared, store = fold_keys(gazetteer(spark)), os.path.join(scratch, "buckets")
+    first = [_msg(i, "Goa,IN", "2021_01", 2) for i in range(100)]
+    second = [_msg(i, "UK", "2021_02", 5) for i in (3, 4, 200, 201)]
+    written, seen = [], set()
+    for rows in (first, second):
+        current.merge_rows(spark, store, spark.createDataFrame(rows, MESSAGE_SCHEMA), prepared)
+        (folder,) = set(os.listdir(f"{store}/data")) - seen
+        seen.add(folder)
+        written.append({b for b in os.listdir(f"{store}/data/{folder}") if b.startswith("bucket=")})
+    assert len(written[0]) > 10 and len(written[1]) == 2 and len(written[0] & written[1]) == 1
+    mapped = {r[0]: r[-1] for r in _mapped(spark, store)}
+    assert mapped == {i: "India" for i in range(100)} | dict.fromkeys((3, 4, 200, 201), "United Kingdom")
+    assert current.merge_rows(spark, store, spark.createDataFrame([], MESSAGE_SCHEMA), prepared) == 2

@@ -184,3 +184,20 @@ def test_months_exported_again_leave_no_old_rows(spark, scratch):
     csv_io.export_periods(rows.where("period = '2021_01'"), scratch, ("2021_01", "2021_02"), "m_")
     found = csv_io.read_exported(spark, scratch, rows.schema)
     assert _rows(found) == _rows(rows.where("period <> '2021_02'"))
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    """Made-up messages with line breaks, quotes and commas, in one file that is cut at many places."""
+    texts = ['plain', 'two\nlines', '"quoted"\n\n', 'a, b', '', None, ' padded ', 'a "b\n', '\n', 'é\r\nü', '","', 'x' * 300]
+    rows = [(i, i % 7, dt.datetime(2021, 1, 1, 0, 0, i % 60, 123456, tzinfo=dt.timezone.utc), "2021_01", "en", texts[i % 5], texts[i % 12], texts[-i % 12], None) for i in range(3000)]
+    df = spark.createDataFrame(rows, csv_io.MESSAGE_SCHEMA)
+    csv_io._writer(df.coalesce(1), True).csv(f"{scratch}/month")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        found = csv_io.read_messages(spark, f"{scratch}/month")
+        assert found.schema == csv_io.MESSAGE_SCHEMA
+        assert _rows(found) == _rows(df)
+        assert spark.read.text(f"{scratch}/month").rdd.getNumPartitions() > 30
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert _rows(csv_io.read_messages(spark, f"{scratch}/month")) == _rows(df)
