@@ -201,3 +201,25 @@ def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert _rows(csv_io.read_messages(spark, f"{scratch}/month")) == _rows(df)
+
+
+def test_a_repeated_task_loads_its_rows_once(spark, monkeypatch):
+    """Part of the staged rows is written a second time, as by a task that is repeated after its commit."""
+    import uuid
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [(i // 2, "2021_01") for i in range(40)]  # every row twice, to stay twice
+    df = spark.createDataFrame(rows, "message_id long, period string")
+    write = jdbc.write_sql_table
+
+    def twice(part, url, table, mode, *rest):
+        write(part, url, table, mode, *rest)
+        if "staging" in table:
+            write(part.where("message_id < 7"), url, table, "append", *rest)
+
+    monkeypatch.setattr(jdbc, "write_sql_table", twice)
+    for _ in range(2):
+        jdbc.replace_period(df, url, "mapped", "2021_01", props, "period VARCHAR(16)")
+    back = spark.read.format("jdbc").options(url=url, dbtable="mapped", **props).load()
+    assert _rows(back) == sorted(rows)
