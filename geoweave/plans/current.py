@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from geoweave.operators.attach import PAYLOAD, attach_match, expand_place
 from geoweave.plans import inputs
 from geoweave.sources.csv_io import MESSAGE_SCHEMA
 
-#: Messages in a bucket, about: the first merge chooses the width of all buckets by it.
+#: Messages in a bucket, about and at most a first merge's: that merge chooses the width of all buckets by it.
 BUCKET_ROWS = 1_000_000
 
 
@@ -80,9 +80,12 @@ def current_state(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def _shift(rows: DataFrame) -> int:
-    """Bits to leave out so that buckets of equal width hold about ``BUCKET_ROWS`` of ``rows`` each."""
+    """Bits to leave out so that buckets of equal width split ``rows`` into parts of about ``BUCKET_ROWS``.
+
+    Fewer rows make one bucket, so that later months still get buckets of their own.
+    """
     low, high, n = rows.agg(F.min("message_id"), F.max("message_id"), F.count("*")).first()
-    width = (high - low + 1) * BUCKET_ROWS // n if n else 1
+    width = (high - low + 1) * BUCKET_ROWS // max(n, BUCKET_ROWS) if n else 1
     return min(62, max(0, width.bit_length() - 1))
 
 
@@ -105,11 +108,12 @@ def merge_resolved(spark: SparkSession, store: str, rows: DataFrame) -> int:
     old = {bucket: folder for bucket, folder in held.items() if bucket in touched}
     if old:
         latest = latest.unionByName(_read_buckets(spark, store, old).withColumn("_gw_stored", F.lit(True)))
-    latest = inputs.latest_versions(latest, "_gw_stored").drop("_gw_stored")
+    # One shuffle deals the rows by bucket, for finding the latest versions and for writing one file per bucket.
+    dealt = latest.withColumn("bucket", _bucket(shift)).repartition("bucket")
+    newest = Window.partitionBy("bucket", "message_id").orderBy(F.desc("ingested_at"), "_gw_stored")
+    latest = dealt.withColumn("_gw_rank", F.row_number().over(newest)).where("_gw_rank = 1").drop("_gw_rank", "_gw_stored")
     folder = uuid.uuid4().hex
-    # Rebalancing writes few files per bucket and splits a bucket that is too large for one task.
-    spread = latest.withColumn("bucket", _bucket(shift)).hint("rebalance", "bucket")
-    spread.write.partitionBy("bucket").parquet(f"{store}/data/{folder}")
+    latest.write.partitionBy("bucket").parquet(f"{store}/data/{folder}")
     _write_manifest(spark, store, version + 1, shift, held | dict.fromkeys(touched, folder))
     return version + 1
 
