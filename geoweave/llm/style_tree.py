@@ -31,11 +31,14 @@ LEAST_PAGES = 5
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub"
-    " sup time tt u var wbr".split()
+    " sup time tt u var wbr"
+    " math menclose mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder"
+    " munderover semantics".split()
 )
+_PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements without readable text.
 _SILENT = set(
-    "head script style noscript template svg math iframe object canvas audio video textarea select datalist".split()
+    "head script style noscript template svg annotation annotation-xml iframe object canvas audio video textarea select datalist".split()
 )
 #: Elements that are not part of an article.
 _ASIDE = set("nav footer aside form button dialog menu".split())
@@ -103,16 +106,18 @@ class Page(HTMLParser):
             return
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
-        words = set(map(str.lower, _NAME_WORD.findall(names)))
         above = self.open[-1]
         inside = any(self.tags[i] in ("article", "main") for i in self.open)
+        # The id of an article's heading is often made from its words.
+        telling = named.get("class") or "" if inside and tag in _PROSE else names
+        words = set(map(str.lower, _NAME_WORD.findall(telling)))
         hidden = "hidden" in named or named.get("aria-hidden") == "true"
         aside = tag in _ASIDE or hidden or (named.get("role") or "") in _ROLES or (tag == "header" and not inside)
         told = bool(words & (_NAMES - {"header"} if inside else _NAMES))
         if tag in ("article", "main") and not (aside or told):
-            # What holds the article is not a menu or notice, whatever its class is called.
+            # What holds the article is not a menu or notice, whatever its class is called; some pages are one form.
             for i in self.open:
-                self.aside[i] &= self.tags[i] in _ASIDE
+                self.aside[i] &= self.tags[i] in _ASIDE and self.tags[i] != "form"
         self.tags.append(tag)
         self.parents.append(above)
         self.keys.append(xxhash.xxh64_intdigest(f"{tag} {names}", seed=self.keys[above]))
@@ -151,7 +156,10 @@ class Page(HTMLParser):
         return found
 
     def article(self, low: set[int]) -> str:
-        """Text of the article's blocks, without branches of low importance."""
+        """Text of the article's blocks, without branches of low importance.
+
+        Headings and paragraphs of a declared article stay, even if every article has them.
+        """
         kept = [(owner, text) for owner, text in self.blocks if not self.aside[owner]]
         for kind in ("article", "main"):
             declared = [block for block in kept if self.main[block[0]] == kind]
@@ -168,7 +176,8 @@ class Page(HTMLParser):
             gone = [False] * len(self.tags)
             for i in range(1, len(self.tags)):
                 # What holds half of the text is the article, even if the host repeats it.
-                gone[i] = gone[self.parents[i]] or (self.keys[i] in low and 2 * size[i] < total)
+                judged = self.keys[i] in low and not (self.main[i] and self.tags[i] in _PROSE)
+                gone[i] = gone[self.parents[i]] or (judged and 2 * size[i] < total)
             kept = [block for block in kept if not gone[block[0]]]
         return "\n".join(text for _, text in kept)
 
