@@ -170,7 +170,8 @@ def predicted(text: Column | str, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([sent.value.predict(text) for text in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # Spark would copy a deterministic function into every filter on its result and predict each text again there.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

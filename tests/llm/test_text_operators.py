@@ -63,6 +63,14 @@ def test_language_held_out_accuracy(spark, data_root):
     assert language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.ones(language.BUCKETS)).predict("12 !") == ("und", 0.0)
 
 
+def test_each_text_is_predicted_once_under_a_filter(spark):
+    model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.ones(language.BUCKETS))
+    found = _docs(spark, ODD).withColumn("found", language.predicted("text", model))
+    kept = found.where("found.lang <> 'und' and found.score >= 0.3").select("doc_id", "found.lang")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 7, 8}
+
+
 def test_letters_beyond_the_basic_plane():
     # Emoji are no letters; Gothic and Deseret letters are.
     model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.ones(language.BUCKETS))
