@@ -69,3 +69,20 @@ def test_a_month_rewrites_only_the_buckets_it_touches(spark, scratch, monkeypatc
     mapped = {r[0]: r[-1] for r in _mapped(spark, store)}
     assert mapped == {i: "India" for i in range(100)} | dict.fromkeys((3, 4, 200, 201), "United Kingdom")
     assert current.merge_rows(spark, store, spark.createDataFrame([], MESSAGE_SCHEMA), prepared) == 2
+
+
+def test_months_with_ids_all_over_the_range_write_few_rows_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(current, "BUCKET_ROWS", 100)
+    prepared, store = fold_keys(gazetteer(spark)), os.path.join(scratch, "spread")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for month in range(8):
+            rows = [_msg(i * 8 + month, "Goa,IN", "2021_01", 2) for i in range(60)] + [_msg(0, "UK", "2021_01", 3 + month)]
+            current.merge_rows(spark, store, spark.createDataFrame(rows, MESSAGE_SCHEMA), prepared)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/data")
+    assert written.count() < 2.5 * 8 * 61
+    assert max(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(f"{store}/data")) > 1
+    mapped = {r[0]: r[-1] for r in _mapped(spark, store)}
+    assert mapped == {i: "India" for i in range(480)} | {0: "United Kingdom"}
